@@ -10,6 +10,7 @@ from fieldwork.operators import kmeans as K
 from fieldwork.operators.sampling import bernoulli_sample as sample_rows
 from fieldwork.runtime import BROADCAST_ROW_LIMIT, cut_lineage, new_output_dir
 from fieldwork.sources.lines import (
+    CONNECTION_LINE,
     connection_records,
     distinct_lines,
     malformed,
@@ -266,3 +267,48 @@ def approx_top_services(spark: SparkSession, data_dir: str, share: float = 0.01)
     total = F.sum("rows").over(Window.partitionBy(F.lit(0)))
     return counts.withColumn("_share", F.col("rows") / total).where(
         F.col("_share") >= share).select("service", "rows")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw table (registered as a view under its name)
+# stating what the queries above return; tests compare the two.
+
+_CONNECTION_SQL = f"""
+WITH d AS (SELECT line_id, any_value(line) AS line FROM connection_lines GROUP BY line_id),
+     s AS (SELECT line_id, string_split(line, ',') AS p FROM d
+           WHERE regexp_full_match(line, '{CONNECTION_LINE}'))
+SELECT line_id, p[2] AS protocol, p[3] AS service, p[4] AS state, p[42] AS label,
+       list_transform([p[1]] || p[5:41], lambda x: TRY_CAST(trim(x) AS DOUBLE)) AS features
+FROM s
+"""
+
+PARSED_CONNECTION_LINES_SQL = _CONNECTION_SQL
+
+NUMERIC_FEATURES_WITH_LABEL_SQL = f"SELECT line_id, label, features FROM ({_CONNECTION_SQL})"
+
+LABEL_HISTOGRAM_SQL = f"""
+SELECT label, count(*) AS rows FROM ({_CONNECTION_SQL}) GROUP BY label ORDER BY rows DESC, label
+"""
+
+SERVICE_PROFILE_SQL = f"""
+SELECT protocol, service, count(*) AS connections, count(DISTINCT label) AS labels,
+       avg(CASE WHEN label = 'normal.' THEN 1.0 ELSE 0.0 END) AS normal_share,
+       avg(features[2]) AS mean_src_bytes, avg(features[3]) AS mean_dst_bytes
+FROM ({_CONNECTION_SQL}) GROUP BY protocol, service
+"""
+
+FEATURE_MOMENTS_SQL = f"""
+WITH e AS (SELECT generate_subscripts(features, 1) - 1 AS position, unnest(features) AS x
+           FROM ({_CONNECTION_SQL}))
+SELECT CAST(position AS INTEGER) AS position, count(*) AS n, sum(x) AS total,
+       sum(x * x) AS sum_sq, avg(x) AS mean, stddev_pop(x) AS dev
+FROM e GROUP BY position
+"""
+
+DISTANCE_TO_MEAN_SQL = f"""
+WITH c AS ({_CONNECTION_SQL}),
+     e AS (SELECT line_id, generate_subscripts(features, 1) AS i, unnest(features) AS x FROM c),
+     m AS (SELECT i, avg(x) AS mean FROM e GROUP BY i)
+SELECT line_id, sqrt(sum((x - mean) * (x - mean))) AS distance
+FROM e JOIN m USING (i) GROUP BY line_id
+"""

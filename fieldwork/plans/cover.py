@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.functions.numeric import number_list_pattern
 from fieldwork.operators import classify as C
 from fieldwork.operators import features as FT
 from fieldwork.operators.sampling import random_split
@@ -225,7 +226,9 @@ def forest_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- whole jobs
 
-_ORDER = [F.desc("validation_accuracy"), F.asc("impurity"), F.asc("max_depth"), F.asc("max_bins")]
+def _best_first():
+    """Validation accuracy descending, then the parameters ascending."""
+    return [F.desc("validation_accuracy"), F.asc("impurity"), F.asc("max_depth"), F.asc("max_bins")]
 
 
 def cover_tree_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -247,7 +250,7 @@ def cover_tree_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     scores, _ = C.grid_scores(train, {"validation": validation}, points, SEED)
     return scores.select(
         "impurity", "max_depth", "max_bins", F.col("accuracy").alias("validation_accuracy")
-    ).orderBy(*_ORDER)
+    ).orderBy(*_best_first())
 
 
 def cover_categorical_tree_job(spark: SparkSession, data_dir: str,
@@ -255,7 +258,7 @@ def cover_categorical_tree_job(spark: SparkSession, data_dir: str,
     """Collapse one-hot blocks, fit the 12-point categorical grid, report both accuracies."""
     out_dir = out_dir or new_output_dir(spark, "cover_categorical_tree_job")
     examples = split_examples(spark, data_dir, collapsed=True, out_dir=out_dir)
-    return _overfit_scores(examples).orderBy(*_ORDER)
+    return _overfit_scores(examples).orderBy(*_best_first())
 
 
 def rank_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,3 +278,70 @@ def cover_forest_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     model = C.train_forest(_part(examples, "train"), seed=SEED)
     model.write().save(f"{out_dir}/forest")
     return C.predict(model, examples, keep=("line_id", "split", "label"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw table (registered as a view under its name)
+# stating what the queries above return; tests compare the two.
+
+_COVER_VALUES_SQL = f"""
+WITH d AS (SELECT line_id, any_value(line) AS line FROM cover_lines GROUP BY line_id)
+SELECT line_id, list_transform(string_split(line, ','), lambda x: TRY_CAST(trim(x) AS DOUBLE)) AS v
+FROM d WHERE regexp_full_match(line, '{number_list_pattern(55)}')
+"""
+
+PARSED_COVER_LINES_SQL = f"SELECT line_id, v AS \"values\" FROM ({_COVER_VALUES_SQL})"
+
+LABELED_POINTS_SQL = f"""
+SELECT line_id, v[55] - 1 AS label, v[1:54] AS features
+FROM ({_COVER_VALUES_SQL}) WHERE v[55] IN (1, 2, 3, 4, 5, 6, 7)
+"""
+
+COLLAPSED_ONE_HOT_SQL = f"""
+SELECT line_id, v[55] - 1 AS label,
+       v[1:10] || [CAST(coalesce(list_position(v[11:14], 1.0), 0) - 1 AS DOUBLE),
+                   CAST(coalesce(list_position(v[15:54], 1.0), 0) - 1 AS DOUBLE)] AS features
+FROM ({_COVER_VALUES_SQL})
+"""
+
+_STAND_IN_SCORED_SQL = f"""
+SELECT line_id, CAST(label AS INTEGER) AS label,
+       CASE WHEN features[1] < 2450 THEN 3 WHEN features[1] < 2800 THEN 2
+            WHEN features[1] < 3150 THEN 1 WHEN features[1] < 3350 THEN 0 ELSE 6 END AS prediction
+FROM ({LABELED_POINTS_SQL})
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH s AS ({_STAND_IN_SCORED_SQL}),
+     c AS (SELECT label, prediction, count(*) AS n FROM s GROUP BY ALL),
+     g AS (SELECT CAST(a.range AS INTEGER) AS label, CAST(b.range AS INTEGER) AS prediction
+           FROM range(7) a, range(7) b)
+SELECT g.label, g.prediction, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM g LEFT JOIN c USING (label, prediction)
+"""
+
+ACCURACY_SQL = f"""
+SELECT count(*) AS rows, count_if(label = prediction) AS correct,
+       count_if(label = prediction) / count(*) AS accuracy
+FROM ({_STAND_IN_SCORED_SQL})
+"""
+
+CLASS_PRECISION_RECALL_SQL = f"""
+WITH s AS ({_STAND_IN_SCORED_SQL}),
+     k AS (SELECT CAST(range AS INTEGER) AS class FROM range(7)),
+     t AS (SELECT k.class,
+                  count_if(s.label = k.class AND s.prediction = k.class) AS tp,
+                  count_if(s.prediction = k.class) AS predicted,
+                  count_if(s.label = k.class) AS actual
+           FROM k, s GROUP BY k.class)
+SELECT class, tp, predicted, actual,
+       CASE WHEN predicted = 0 THEN 0.0 ELSE tp / predicted END AS precision,
+       CASE WHEN actual = 0 THEN 0.0 ELSE tp / actual END AS recall
+FROM t
+"""
+
+COVER_CLASS_BALANCE_SQL = f"""
+WITH p AS ({LABELED_POINTS_SQL})
+SELECT label, count(*) AS rows, count(*) / (SELECT count(*) FROM p) AS share
+FROM p GROUP BY label
+"""

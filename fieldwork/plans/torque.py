@@ -10,6 +10,8 @@ from fieldwork.operators import mixture as M
 from fieldwork.operators.sampling import random_split
 from fieldwork.runtime import cut_lineage, new_output_dir
 from fieldwork.sources.lines import (
+    TORQUE_FIVE,
+    TORQUE_TIME,
     distinct_lines,
     malformed,
     parse_torque,
@@ -292,3 +294,116 @@ def torque_mixture_job(spark: SparkSession, data_dir: str, seed: int = SEED,
     write_text_lines(out.select(record_with_component(F.col("line"), F.col("component")).alias("t")),
                      "t", f"{out_dir}/assignments")
     return out
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw table (registered as a view under its name)
+# stating what the queries above return; tests compare the two.
+
+_TORQUE_PARSED_SQL = f"""
+WITH d AS (SELECT line_id, any_value(station) AS station, any_value(received_at) AS received_at,
+                  any_value(line) AS line FROM torque_lines GROUP BY line_id),
+     s AS (SELECT *, string_split(line, ',') AS p FROM d),
+     t AS (SELECT *, len(p) AS n, CASE WHEN len(p) = 6 THEN trim(p[6]) END AS ts_text FROM s),
+     u AS (SELECT *, CASE WHEN regexp_full_match(ts_text, '{TORQUE_TIME}')
+                          THEN try_strptime(ts_text, '%Y/%m/%d %H:%M') END AS reading_ts FROM t)
+SELECT line_id, station, received_at, line,
+       CAST(trim(p[1]) AS DOUBLE) AS x, CAST(trim(p[2]) AS DOUBLE) AS y,
+       CAST(trim(p[3]) AS DOUBLE) AS flag, CAST(trim(p[4]) AS DOUBLE) AS flag2,
+       CAST(trim(p[5]) AS DOUBLE) AS flag3, reading_ts
+FROM u
+WHERE regexp_full_match(line, '{TORQUE_FIVE}') AND n IN (5, 6) AND (n = 5 OR reading_ts IS NOT NULL)
+"""
+
+PARSED_TORQUE_LINES_SQL = f"""
+SELECT line_id, station, received_at, x, y, flag, flag2, flag3, reading_ts FROM ({_TORQUE_PARSED_SQL})
+"""
+
+_GROUPED_SQL = f"""
+SELECT *, CAST(CASE WHEN trunc(flag) = 0 THEN 0 ELSE 1 END AS INTEGER) AS "group"
+FROM ({_TORQUE_PARSED_SQL})
+"""
+
+FLAG_GROUPS_SQL = f'SELECT line_id, x, flag, "group" FROM ({_GROUPED_SQL})'
+
+TORQUE_FEATURES_SQL = f"SELECT line_id, [x, flag] AS pair, [x] AS x FROM ({_TORQUE_PARSED_SQL})"
+
+STAND_IN_PREDICTIONS_SQL = f"""
+SELECT line_id, station, received_at, line,
+       CAST(CASE WHEN x >= 60 THEN 0 ELSE 1 END AS INTEGER) AS prediction
+FROM ({_TORQUE_PARSED_SQL})
+"""
+
+STAND_IN_ASSIGNMENT_TEXT_SQL = f"""
+SELECT line_id, '(' || line || ',' || CASE WHEN x >= 60 THEN '0' ELSE '1' END || ')' AS text
+FROM ({_TORQUE_PARSED_SQL})
+"""
+
+FIRST_ARRIVALS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY station, line ORDER BY received_at, line_id) AS k,
+                  count(*) OVER (PARTITION BY station, line) AS copies
+           FROM torque_lines)
+SELECT station, line, line_id, received_at, copies FROM r WHERE k = 1
+"""
+
+TORQUE_ROW_COUNTS_SQL = f"""
+WITH g AS ({_GROUPED_SQL})
+SELECT (SELECT count(*) FROM torque_lines) AS rows_read,
+       (SELECT count(DISTINCT line_id) FROM torque_lines) AS distinct_lines,
+       (SELECT count(*) FROM g) AS well_formed,
+       (SELECT count(*) FROM g WHERE "group" = 0) AS group0,
+       (SELECT count(*) FROM g WHERE "group" = 1) AS group1
+"""
+
+GROUP_MOMENTS_SQL = f"""
+WITH g AS ({_GROUPED_SQL})
+SELECT "group", count(*) AS n, count(*) / (SELECT count(*) FROM g) AS share,
+       avg(x) AS mean, var_pop(x) AS variance, stddev_pop(x) AS dev
+FROM g GROUP BY "group"
+"""
+
+START_MIXTURE_SQL = f"""
+SELECT CAST("group" AS INTEGER) AS component, share AS weight, [mean] AS mean, [[variance]] AS cov
+FROM ({GROUP_MOMENTS_SQL})
+"""
+
+START_MIXTURE_ASSIGNMENT_SQL = f"""
+WITH g AS ({_GROUPED_SQL}),
+     m AS ({GROUP_MOMENTS_SQL}),
+     p AS (SELECT max(CASE WHEN "group" = 0 THEN share END) AS w0,
+                  max(CASE WHEN "group" = 0 THEN mean END) AS m0,
+                  max(CASE WHEN "group" = 0 THEN greatest(variance, 1e-12) END) AS v0,
+                  max(CASE WHEN "group" = 1 THEN share END) AS w1,
+                  max(CASE WHEN "group" = 1 THEN mean END) AS m1,
+                  max(CASE WHEN "group" = 1 THEN greatest(variance, 1e-12) END) AS v1 FROM m),
+     t AS (SELECT line_id,
+                  ln(w0) - 0.5 * (ln(2 * pi()) + ln(v0)) - (x - m0) * (x - m0) / (2 * v0) AS t0,
+                  ln(w1) - 0.5 * (ln(2 * pi()) + ln(v1)) - (x - m1) * (x - m1) / (2 * v1) AS t1
+           FROM g, p)
+SELECT line_id, CAST(CASE WHEN t1 > t0 THEN 1 ELSE 0 END AS INTEGER) AS component,
+       greatest(t0, t1) + ln(exp(t0 - greatest(t0, t1)) + exp(t1 - greatest(t0, t1))) AS log_density
+FROM t
+"""
+
+STATION_READING_PROFILE_SQL = f"""
+WITH d AS (SELECT line_id, any_value(station) AS station FROM torque_lines GROUP BY line_id),
+     g AS ({_GROUPED_SQL})
+SELECT d.station, count(*) AS lines, count(*) - count(g.line_id) AS bad_lines,
+       avg(CASE WHEN g."group" = 0 THEN 1.0 WHEN g."group" = 1 THEN 0.0 END) AS tight_share,
+       avg(CASE WHEN g."group" = 0 THEN g.x END) AS mean_x0,
+       avg(CASE WHEN g."group" = 0 THEN g.y END) AS mean_y0,
+       avg(CASE WHEN g."group" = 1 THEN g.x END) AS mean_x1,
+       avg(CASE WHEN g."group" = 1 THEN g.y END) AS mean_y1,
+       min(g.reading_ts) AS first_ts, max(g.reading_ts) AS last_ts
+FROM d LEFT JOIN g USING (line_id) GROUP BY d.station
+"""
+
+DAILY_STATION_COUNTS_SQL = f"""
+WITH g AS ({_GROUPED_SQL}),
+     u AS (SELECT station, line, any_value(reading_ts) AS reading_ts, any_value(x) AS x,
+                  any_value("group") AS grp
+           FROM g WHERE reading_ts IS NOT NULL GROUP BY station, line)
+SELECT station, CAST(reading_ts AS DATE) AS day, count(*) AS readings,
+       count_if(grp = 0) AS tight, avg(x) AS mean_x
+FROM u GROUP BY ALL
+"""

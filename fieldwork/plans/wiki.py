@@ -153,3 +153,9 @@ def wiki_tfidf_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     weights = T.tf_idf(T.term_frequencies(_plain_terms(spark, data_dir, pages)), n_docs)
     weights.write.parquet(f"{out_dir}/tf_idf")
     return spark.read.parquet(f"{out_dir}/tf_idf")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statement over the raw table (registered as a view under its name).
+
+DISTINCT_STOPWORDS_SQL = "SELECT DISTINCT word FROM stopwords"

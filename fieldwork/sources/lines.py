@@ -83,7 +83,7 @@ def cover_vectors(df: DataFrame, check_cover_type: bool = True) -> DataFrame:
 
 # ---------------------------------------------------------------- connection
 
-_CONNECTION_LINE = (
+CONNECTION_LINE = (
     f"^ *{NUMBER} *"
     + ",[^,]*" * len(CONNECTION_SYMBOLIC)
     + f"(?:, *{NUMBER} *){{37}}"
@@ -96,7 +96,7 @@ def parse_connection(df: DataFrame) -> DataFrame:
     line = F.col("line")
     parts = _fields(line)
     n = F.size(parts)
-    ok = line.rlike(_CONNECTION_LINE)
+    ok = line.rlike(CONNECTION_LINE)
     numbers = F.concat(F.slice(parts, 1, 1), F.slice(parts, 5, 37))
     reason = (
         F.when(n != CONNECTION_WIDTH, F.format_string("expected 42 fields, found %d", n))
@@ -122,7 +122,7 @@ def connection_records(df: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- torque
 
-_TORQUE_FIVE = f"^ *{NUMBER} *(?:, *{NUMBER} *){{4}}(?:,.*)?$"
+TORQUE_FIVE = f"^ *{NUMBER} *(?:, *{NUMBER} *){{4}}(?:,.*)?$"
 
 
 def parse_torque(df: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def parse_torque(df: DataFrame) -> DataFrame:
     line = F.col("line")
     parts = _fields(line)
     n = F.size(parts)
-    five = line.rlike(_TORQUE_FIVE)
+    five = line.rlike(TORQUE_FIVE)
     ts_text = F.trim(F.when(n == 6, F.element_at(parts, 6)))
 
     def part(i: int) -> Column:
