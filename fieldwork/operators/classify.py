@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 VECTOR = "vec"
 COVER_CLASSES = 7
+# memory for split statistics per pass: more nodes are split per pass over
+# the data, so deep trees need far fewer passes
+NODE_STATS_MB = 1024
 # collapsed cover layout: feature index -> number of categories
 COVER_CATEGORIES = {10: 4, 11: 40}
 
@@ -65,6 +68,7 @@ def train_tree(examples: DataFrame, impurity: str = "gini", max_depth: int = 4,
     est = DecisionTreeClassifier(
         featuresCol=VECTOR, labelCol=label, impurity=impurity,
         maxDepth=max_depth, maxBins=max_bins, seed=seed,
+        maxMemoryInMB=NODE_STATS_MB, cacheNodeIds=max_depth > 10,
     )
     return est.fit(examples)
 
@@ -76,6 +80,7 @@ def train_forest(examples: DataFrame, trees: int = 20, subset: str = "auto",
     est = RandomForestClassifier(
         featuresCol=VECTOR, labelCol=label, numTrees=trees, featureSubsetStrategy=subset,
         impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=seed,
+        maxMemoryInMB=NODE_STATS_MB, cacheNodeIds=True,
     )
     return est.fit(examples)
 

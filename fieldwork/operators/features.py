@@ -80,34 +80,23 @@ def split_by_flag(readings: DataFrame) -> DataFrame:
 def feature_moments(df: DataFrame, width: int, col: str = "features") -> DataFrame:
     """Per position: n, total, sum of squares, mean and population deviation.
 
-    One global aggregate with ``5 * width`` slots: every task folds its rows
-    into partial sums and only those partials are shuffled, so the cost is a
-    single scan whatever the row count. The deviation uses Spark's merged
-    central moments, which stay accurate when the mean is large.
+    Values are exploded with their position and aggregated per position.
+    Each task folds its rows into ``width`` partial buffers, so only those
+    partials are shuffled whatever the row count; the narrow aggregate stays
+    in generated code (a ``5 * width``-wide one does not). The deviation uses
+    Spark's merged central moments, which stay accurate when the mean is large.
     """
     v = F.col(col)
-    aggs = []
-    for i in range(width):
-        x = v[i]
-        aggs += [
-            F.sum(x).alias(f"t{i}"),
-            F.sum(x * x).alias(f"q{i}"),
-            F.avg(x).alias(f"m{i}"),
-            F.stddev_pop(x).alias(f"d{i}"),
-        ]
-    wide = df.agg(F.count(F.lit(1)).alias("n"), *aggs)
-    rows = [
-        F.struct(
-            F.lit(i).alias("position"),
-            F.col("n").alias("n"),
-            F.col(f"t{i}").alias("total"),
-            F.col(f"q{i}").alias("sum_sq"),
-            F.col(f"m{i}").alias("mean"),
-            F.col(f"d{i}").alias("dev"),
-        )
-        for i in range(width)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    checked = F.when(F.size(v) == width, v).otherwise(
+        F.raise_error(F.lit("vector width differs from the expected width")))
+    cells = df.select(F.posexplode(checked).alias("position", "x"))
+    return cells.groupBy(F.col("position").cast("int").alias("position")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("x").alias("total"),
+        F.sum(F.col("x") * F.col("x")).alias("sum_sq"),
+        F.avg("x").alias("mean"),
+        F.stddev_pop("x").alias("dev"),
+    )
 
 
 def standardize_with(df: DataFrame, means: Sequence[float], devs: Sequence[float],

@@ -26,7 +26,7 @@ QUANTILE_POINTS = [0.01, 0.25, 0.5, 0.75, 0.99]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "connection_lines")
+    return read_table(spark, data_dir, "connection_lines", key="line_id")
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,15 +93,17 @@ def bernoulli_sample(spark: SparkSession, data_dir: str, fraction: float = 0.05,
 def label_centroids(z: DataFrame) -> list[tuple[int, list[float]]]:
     """Mean z per label (exact text); labels ascending numbered 0, 1, 2, ...
 
-    One aggregate with a slot per position; the result has one row per
-    label and is checked against the broadcast limit before it is collected.
+    Means are aggregated per (label, position); the result has labels x 38
+    cells and is checked against the broadcast limit before it is collected.
     """
-    means = z.groupBy("label").agg(*[F.avg(F.col("z")[i]).alias(f"m{i}") for i in range(WIDTH)])
-    n = means.count()
-    if n > BROADCAST_ROW_LIMIT:
+    cells = z.select("label", F.posexplode("z").alias("position", "x"))
+    means = cells.groupBy("label", "position").agg(F.avg("x").alias("mean"))
+    if means.count() > BROADCAST_ROW_LIMIT:
         raise ValueError("too many labels for a centroid table")
-    rows = means.orderBy("label").collect()
-    return [(i, [float(r[f"m{j}"]) for j in range(WIDTH)]) for i, r in enumerate(rows)]
+    table: dict[str, list[float]] = {}
+    for r in means.collect():
+        table.setdefault(r["label"], [0.0] * WIDTH)[r["position"]] = float(r["mean"])
+    return [(i, table[label]) for i, label in enumerate(sorted(table))]
 
 
 def _label_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,23 +238,15 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str,
     """1 %, 25 %, 50 %, 75 % and 99 % points of every raw feature in one pass.
 
     Each position keeps a mergeable quantile summary (rank error about
-    1 / ``accuracy`` of the rows), so the cost is one scan and a tiny merge.
+    1 / ``accuracy`` of the rows); tasks merge their summaries per position,
+    so the cost is one scan and a tiny merge.
     """
-    r = _records(spark, data_dir)
+    cells = _records(spark, data_dir).select(F.posexplode("features").alias("position", "x"))
     ps = F.array(*[F.lit(p) for p in QUANTILE_POINTS])
-    wide = r.agg(*[
-        F.percentile_approx(F.col("features")[i], ps, accuracy).alias(f"q{i}")
-        for i in range(WIDTH)
-    ])
-    rows = F.array(*[
-        F.struct(F.lit(i).alias("position"), F.col(f"q{i}").alias("values"))
-        for i in range(WIDTH)
-    ])
-    long = wide.select(F.inline(rows))
-    return long.select(
-        "position",
-        F.inline(F.arrays_zip(ps.alias("p"), F.col("values").alias("value"))),
-    )
+    per = cells.groupBy(F.col("position").cast("int").alias("position")).agg(
+        F.percentile_approx("x", ps, accuracy).alias("values"))
+    return per.select(
+        "position", F.inline(F.arrays_zip(ps.alias("p"), F.col("values").alias("value"))))
 
 
 def approx_top_services(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

@@ -30,7 +30,7 @@ COLLAPSED_WIDTH = 12
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cover_lines")
+    return read_table(spark, data_dir, "cover_lines", key="line_id")
 
 
 def elevation_band_prediction(features: str = "features") -> F.Column:

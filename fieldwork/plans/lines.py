@@ -34,7 +34,7 @@ def _widths(df: DataFrame, table: str) -> DataFrame:
 
 def feature_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest and largest field count per table and the number of ragged lines."""
-    parts = [_widths(read_table(spark, data_dir, t), t) for t in EXPECTED_WIDTHS]
+    parts = [_widths(read_table(spark, data_dir, t, key="line_id"), t) for t in EXPECTED_WIDTHS]
     union = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return union.groupBy("table_name").agg(
         F.min("width").cast("int").alias("min_width"),
@@ -44,9 +44,9 @@ def feature_width(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed line of the three tables with a short reason."""
-    cover = parse_cover(distinct_lines(read_table(spark, data_dir, "cover_lines")))
-    conn = parse_connection(distinct_lines(read_table(spark, data_dir, "connection_lines")))
-    torque = parse_torque(distinct_lines(read_table(spark, data_dir, "torque_lines")))
+    cover = parse_cover(distinct_lines(read_table(spark, data_dir, "cover_lines", key="line_id")))
+    conn = parse_connection(distinct_lines(read_table(spark, data_dir, "connection_lines", key="line_id")))
+    torque = parse_torque(distinct_lines(read_table(spark, data_dir, "torque_lines", key="line_id")))
     return (malformed(cover, "cover_lines")
             .unionByName(malformed(conn, "connection_lines"))
             .unionByName(malformed(torque, "torque_lines")))

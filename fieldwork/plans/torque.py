@@ -31,7 +31,7 @@ FIVE = ["x", "y", "flag", "flag2", "flag3"]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "torque_lines")
+    return read_table(spark, data_dir, "torque_lines", key="line_id")
 
 
 def _readings(spark: SparkSession, data_dir: str, keep_line: bool = False) -> DataFrame:

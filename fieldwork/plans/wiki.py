@@ -24,7 +24,7 @@ from fieldwork.sources.wiki import (
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "wiki_records")
+    return read_table(spark, data_dir, "wiki_records", key="offset")
 
 
 def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:

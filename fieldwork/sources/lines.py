@@ -28,9 +28,23 @@ CONNECTION_LABEL = 41
 TORQUE_TIME = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2})$"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a data folder, e.g. ``read_table(spark, d, 'cover_lines')``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, key: str | None = None) -> DataFrame:
+    """One Parquet table of a data folder, e.g. ``read_table(spark, d, 'cover_lines')``.
+
+    With ``key``, a scan that yields fewer splits than the cluster has cores
+    (a small file, or one written as a single row group) is hash-partitioned
+    on ``key`` so the parsing and fitting that follow use every core. A
+    later deduplication or aggregation on ``key`` reuses that partitioning,
+    so no extra shuffle is added; a large input read in many splits is left
+    as it is.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if key is None:
+        return df
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
