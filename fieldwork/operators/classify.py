@@ -185,18 +185,26 @@ def _tagged(scored: DataFrame, impurity: str, depth: int, bins: int) -> DataFram
     )
 
 
-def grid_scores(train: DataFrame, evaluate: Mapping[str, DataFrame], points, seed: int = 42):
+def grid_scores(train: DataFrame, evaluate: Mapping[str, DataFrame], points, seed: int = 42,
+                parallelism: int = 4):
     """Fit one tree per grid point on ``train``; accuracy on every named set.
 
-    All scored sets of all points are unioned and counted in one aggregate, so
-    the evaluation is one job however large the grid. Returns rows of
-    ``impurity, max_depth, max_bins, set, rows, accuracy`` and the models.
+    Up to ``parallelism`` fits run at once (each is a series of Spark jobs
+    that share the cluster). All scored sets of all points are then unioned
+    and counted in one aggregate, so the evaluation is one job however large
+    the grid. Returns rows of ``impurity, max_depth, max_bins, set, rows,
+    accuracy`` and the models.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fit(point):
+        impurity, depth, bins = point
+        return point, train_tree(train, impurity, depth, bins, seed)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        models = dict(pool.map(fit, points))
     scored = []
-    models = {}
-    for impurity, depth, bins in points:
-        model = train_tree(train, impurity, depth, bins, seed)
-        models[(impurity, depth, bins)] = model
+    for (impurity, depth, bins), model in models.items():
         for name, df in evaluate.items():
             s = predict(model, df, keep=("label",)).withColumn("set", F.lit(name))
             scored.append(_tagged(s, impurity, depth, bins))

@@ -138,11 +138,14 @@ def tf_idf(tf: DataFrame, total_docs: int | Column) -> DataFrame:
     Unsmoothed: a term in every document weighs 0. ``total_docs`` counts every
     document, including one left with no terms. Document length is a
     window over one document's terms; document frequency is a grouped count
-    joined on the term, broadcast only when the vocabulary is proven small.
+    joined on the term. The vocabulary grows with the corpus, so the join
+    carries no broadcast hint: adaptive execution turns it into a broadcast
+    join only when the measured size of the grouped counts is small, and a
+    term present in a large share of pages is split by the skew-join handling.
     """
     n_docs = total_docs if isinstance(total_docs, Column) else F.lit(int(total_docs))
     per_doc = tf.withColumn("doc_terms", F.sum("n").over(Window.partitionBy("offset")))
-    dfs = broadcast_if_small(tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+    dfs = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     joined = per_doc.join(dfs, "term")
     weight = (F.col("n") / F.col("doc_terms")) * F.ln(n_docs.cast("double") / F.col("df"))
     return joined.select("offset", "term", "n", F.col("doc_terms").cast("long").alias("doc_terms"),
