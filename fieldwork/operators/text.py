@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldwork.runtime import broadcast_if_small
+from fieldwork.runtime import broadcast_if_small, cut_lineage
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
 ONLY_LETTERS = r"^\p{L}+$"
@@ -144,6 +144,9 @@ def tf_idf(tf: DataFrame, total_docs: int | Column) -> DataFrame:
     term present in a large share of pages is split by the skew-join handling.
     """
     n_docs = total_docs if isinstance(total_docs, Column) else F.lit(int(total_docs))
+    # both join sides derive from the counts: write them once instead of
+    # tokenising the corpus twice
+    tf = cut_lineage(tf)
     per_doc = tf.withColumn("doc_terms", F.sum("n").over(Window.partitionBy("offset")))
     dfs = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     joined = per_doc.join(dfs, "term")

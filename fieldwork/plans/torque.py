@@ -99,9 +99,8 @@ def torque_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Deduplication and counting share one aggregate keyed by line_id.
     """
     raw = _lines(spark, data_dir)
-    per_id = raw.groupBy("line_id").agg(F.count(F.lit(1)).alias("copies"),
-                                        F.first("line").alias("line"))
-    parsed = parse_torque(per_id)
+    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    parsed = parse_torque(per_row)
     ok = F.col("reason").isNull()
     g = FT.flag_group(F.col("flag"))
     return parsed.agg(
@@ -133,7 +132,7 @@ def station_reading_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def torque_daily_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per station and reading day, re-sent copies counted once."""
-    parsed = parse_torque(_lines(spark, data_dir).dropDuplicates(["station", "line"]))
+    parsed = parse_torque(_lines(spark, data_dir).select("station", "line").distinct())
     good = parsed.where(F.col("reason").isNull() & F.col("reading_ts").isNotNull())
     g = FT.flag_group(F.col("flag"))
     return good.groupBy("station", F.to_date("reading_ts").alias("day")).agg(

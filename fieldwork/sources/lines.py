@@ -1,8 +1,9 @@
 """Readers for the raw line tables: validate, parse, deduplicate, quarantine.
 
 Each table stores one text line per row under a ``line_id``. Rows that share a
-``line_id`` are copies of one another, so deduplication is keyed on ``line_id``
-alone (a partial hash aggregate, far cheaper than comparing whole rows).
+``line_id`` are copies of one another, so a whole-row ``distinct`` leaves one
+row per ``line_id``; it runs as a buffer-free hash aggregate combined on the
+map side.
 
 A line is parsed only after one whole-line regex proves it well formed, so the
 parse never throws; malformed lines get a ``reason`` and go to quarantine
@@ -53,8 +54,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
-    """Collapse rows repeated in full: copies share their ``line_id``."""
-    return df.dropDuplicates(["line_id"])
+    """Collapse rows repeated in full (copies share their ``line_id``).
+
+    A whole-row ``distinct`` is a hash aggregate with no buffers, combined on
+    the map side; keeping the first of each ``line_id`` instead needs a
+    sort-based aggregate because its buffer is a string. When the input is
+    already hash-partitioned on ``line_id`` the distinct reuses that
+    partitioning and adds no shuffle.
+    """
+    return df.distinct()
 
 
 def _fields(line: Column) -> Column:
