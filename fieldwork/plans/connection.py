@@ -230,6 +230,23 @@ def connection_raw_k_sweep_job(spark: SparkSession, data_dir: str, ks=None, seed
     return spark.createDataFrame(scores, "k int, score double")
 
 
+def connection_anomalies(spark: SparkSession, data_dir: str, k: int = 100, top: int = 100,
+                         seed: int = SEED) -> DataFrame:
+    """The ``top`` connections farthest from their nearest centroid.
+
+    Standardised vectors are clustered with k-means (k = 100 by default, past
+    the elbow of the standardised sweep); a connection far from every
+    centroid fits no usual pattern of traffic and is reported as an anomaly
+    with its label, cluster and distance, farthest first. The report is a
+    top-k: each task keeps only its own ``top`` candidates before the merge.
+    """
+    z = _standardised_input(spark, data_dir)
+    model = K.fit_kmeans(z, k, seed)
+    scored = K.assign_with_model(model, z)
+    return scored.select("line_id", "label", "cluster", "distance").orderBy(
+        F.desc("distance"), F.asc("line_id")).limit(top)
+
+
 # -------------------------------------------------------------------- sketches
 
 
