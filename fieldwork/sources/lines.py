@@ -53,6 +53,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_numeric_csv(spark: SparkSession, path: str, width: int,
+                     fail_fast: bool = True) -> DataFrame:
+    """Headerless comma-separated numbers as one ``values`` array per line.
+
+    Every line must hold exactly ``width`` decimal numbers (spaces around
+    fields allowed). With ``fail_fast`` a bad line raises when the result is
+    computed; otherwise bad lines are kept with a ``reason`` and null values.
+    """
+    line = F.col("value")
+    ok = line.rlike(number_list_pattern(width))
+    values = F.when(ok, _fields(line).cast("array<double>"))
+    if fail_fast:
+        values = F.when(ok, values).otherwise(
+            F.raise_error(F.concat(F.lit("not a line of numbers: "), line)))
+        return read_lines(spark, path).select(values.alias("values"))
+    reason = F.when(~ok, F.format_string("expected %d decimal numbers", F.lit(width)))
+    return read_lines(spark, path).select(
+        line.alias("line"), values.alias("values"), reason.alias("reason"))
+
+
 def distinct_lines(df: DataFrame) -> DataFrame:
     """Collapse rows repeated in full (copies share their ``line_id``).
 
