@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,14 +43,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and keep a cached copy.
+    """Write ``df`` to the reliable checkpoint folder and continue from the files.
 
-    Iterative fits (k-means sweeps, EM) reread their input many times; reading
-    it from checkpoint files keeps the plan short and lets a lost executor's
-    partitions be reread instead of recomputed from the raw scan.
+    Iterative fits (k-means sweeps, tree grids, EM) reread their input many
+    times; reading it from checkpoint files keeps the plan short, and a lost
+    executor's partitions are reread instead of recomputed from the raw scan.
+    Nothing is pinned in memory here: the ML estimators cache their own
+    converted input for the length of a fit.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    return df.checkpoint(eager=True)
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -53,6 +53,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
+    """A stop list file, one word per line, as a distinct ``word`` column.
+
+    Lines are kept exactly as written (case, surrounding spaces, the empty
+    line); callers broadcast the result, a fixed-size reference list.
+    """
+    return read_lines(spark, path).select(F.col("value").alias("word")).distinct()
+
+
 def read_numeric_csv(spark: SparkSession, path: str, width: int,
                      fail_fast: bool = True) -> DataFrame:
     """Headerless comma-separated numbers as one ``values`` array per line.
