@@ -19,8 +19,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.runtime import BROADCAST_ROW_LIMIT, cut_lineage
@@ -63,8 +63,6 @@ def group_moments(df: DataFrame, group: str = "group", x: str = "x") -> DataFram
     """Per group: n, share of all rows, mean, population variance and deviation."""
     per = df.groupBy(group).agg(
         F.count(F.lit(1)).alias("n"), F.avg(x).alias("mean"), F.var_pop(x).alias("variance"))
-    from pyspark.sql import Window
-
     # one row per group: the window sees at most a handful of rows
     total = F.sum("n").over(Window.partitionBy(F.lit(0)))
     return per.select(
@@ -264,5 +262,5 @@ def assign_multivariate(model: GaussianMixtureModel, df: DataFrame, col: str = "
 __all__ = [
     "MIXTURE_SCHEMA", "Mixture1D", "argmax_first", "assign", "assign_multivariate",
     "em_1d", "em_1d_by_group", "fit_gmm", "group_moments", "histogram", "init_from_groups",
-    "log_component", "log_sum_exp", "model_table", "vector_to_array",
+    "log_component", "log_sum_exp", "model_table",
 ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldwork.functions.numeric import euclidean_distance as vector_distance
 from fieldwork.operators import features as FT
 from fieldwork.operators import kmeans as K
 from fieldwork.operators.sampling import bernoulli_sample as sample_rows
@@ -130,9 +131,7 @@ def euclidean_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     records = _records(spark, data_dir)
     means, _, _ = FT.moments_table(records, WIDTH)
     centre = F.array(*[F.lit(float(m)) for m in means])
-    from fieldwork.functions.numeric import euclidean_distance as dist
-
-    return records.select("line_id", dist(F.col("features"), centre).alias("distance"))
+    return records.select("line_id", vector_distance(F.col("features"), centre).alias("distance"))
 
 
 # ----------------------------------------------------------------- fitted k-means

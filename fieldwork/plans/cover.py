@@ -8,7 +8,7 @@ go below the shared folder of :func:`fieldwork.runtime.shared_root` unless an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.numeric import number_list_pattern
@@ -77,9 +77,7 @@ def cover_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _whole():
-    from pyspark.sql import Window
-
-    # the window spans at most one row per class
+    # the window spans the grouped result: at most one row per class
     return Window.partitionBy(F.lit(0))
 
 

@@ -10,6 +10,7 @@ from fieldwork.operators import mixture as M
 from fieldwork.operators.sampling import random_split
 from fieldwork.runtime import cut_lineage, new_output_dir
 from fieldwork.sources.lines import (
+    TORQUE_COLUMNS,
     TORQUE_FIVE,
     TORQUE_TIME,
     distinct_lines,
@@ -51,8 +52,6 @@ def parse_torque_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_output_dir(spark, "parse_torque_lines")
     parsed = parse_torque(distinct_lines(_lines(spark, data_dir)))
     malformed(parsed, "torque_lines").write.parquet(f"{out_dir}/quarantine")
-    from fieldwork.sources.lines import TORQUE_COLUMNS
-
     return parsed.where(F.col("reason").isNull()).select(*TORQUE_COLUMNS)
 
 
