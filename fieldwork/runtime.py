@@ -42,17 +42,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/rdd")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and continue from the files.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
     Iterative fits (k-means sweeps, tree grids, EM) reread their input many
-    times; reading it from checkpoint files keeps the plan short, and a lost
-    executor's partitions are reread instead of recomputed from the raw scan.
-    Nothing is pinned in memory here: the ML estimators cache their own
-    converted input for the length of a fit.
+    times; reading it from written files keeps the plan short, lets later
+    scans prune columns, and a lost executor's partitions are reread instead
+    of recomputed from the raw input. (``DataFrame.checkpoint`` would run the
+    plan twice, once for its action and once to write the files.) Column
+    metadata such as ML attributes is kept in the Parquet schema. Nothing is
+    pinned in memory: the ML estimators cache their own converted input for
+    the length of a fit.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_output_dir(spark, "stages", name)
+    df.write.parquet(path)
+    out = spark.read.parquet(path)
+    # adaptive execution may have coalesced a small result into a few files;
+    # spread it so an iterative fit over it still uses every core
+    cores = spark.sparkContext.defaultParallelism
+    if out.rdd.getNumPartitions() < cores:
+        out = out.repartition(cores)
+    return out
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.functions.numeric import NUMBER, number_list_pattern
+from fieldwork.runtime import cut_lineage
 
 COVER_WIDTH = 55
 CONNECTION_WIDTH = 42
@@ -34,10 +35,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, key: str | None =
 
     With ``key``, a scan that yields fewer splits than the cluster has cores
     (a small file, or one written as a single row group) is hash-partitioned
-    on ``key`` so the parsing and fitting that follow use every core. A
-    later deduplication or aggregation on ``key`` reuses that partitioning,
-    so no extra shuffle is added; a large input read in many splits is left
-    as it is.
+    on ``key`` and written once to the shared folder, so the parsing and
+    fitting that follow use every core. The write is a barrier: without it
+    the optimiser pushes the parse filters below the repartition, back into
+    the single scan task. A large input read in many splits is left as it is
+    and its filters run in the scan, before any shuffle.
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     if key is None:
@@ -45,7 +47,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, key: str | None =
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, key)
+    return cut_lineage(df.repartition(cores, key), f"{name}-spread")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -110,12 +112,15 @@ def parse_cover(df: DataFrame, check_cover_type: bool = True) -> DataFrame:
     """Add ``values`` (55 doubles) and ``reason`` (null when well formed).
 
     With ``check_cover_type`` the last field must also be an integer 1-7.
+    The regex, the split and the cast each run once per line, in their own
+    projection; later checks only read the resulting columns.
     """
     line = F.col("line")
-    n = field_count(line)
-    numeric = line.rlike(number_list_pattern(COVER_WIDTH))
-    values = F.when(numeric, _fields(line).cast("array<double>"))
-    last = F.element_at(values, COVER_WIDTH)
+    staged = df.withColumn("_n", field_count(line)).withColumn(
+        "_ok", line.rlike(number_list_pattern(COVER_WIDTH)))
+    staged = staged.withColumn(
+        "values", F.when(F.col("_ok"), _fields(line).cast("array<double>")))
+    n, numeric, last = F.col("_n"), F.col("_ok"), F.element_at(F.col("values"), COVER_WIDTH)
     bad_type = ~((last == F.floor(last)) & last.between(1, 7))
     reason = (
         F.when(n != COVER_WIDTH, F.format_string("expected 55 fields, found %d", n))
@@ -123,7 +128,7 @@ def parse_cover(df: DataFrame, check_cover_type: bool = True) -> DataFrame:
     )
     if check_cover_type:
         reason = reason.when(bad_type, F.lit("cover type is not an integer 1-7"))
-    return df.withColumn("values", values).withColumn("reason", reason)
+    return staged.withColumn("reason", reason).drop("_n", "_ok")
 
 
 def cover_vectors(df: DataFrame, check_cover_type: bool = True) -> DataFrame:
