@@ -32,6 +32,18 @@ def read_xml_records(spark: SparkSession, path: str, row_tag: str = "page") -> D
     ).where(F.length(frag) > 0)
 
 
+def _text_kept(parsed: F.Column, xml: F.Column) -> F.Column:
+    """The parsed ``text`` element, white space kept.
+
+    The XML reader drops an element whose content is only white space; the
+    raw content is used then (white space needs no entity decoding). An empty
+    or self-closing element gives an empty string.
+    """
+    raw = F.regexp_extract(xml, r"(?s)<text(?:\s[^>]*)?>(.*?)</text>", 1)
+    blank = F.coalesce(parsed, F.lit("")) == ""
+    return F.when(blank & raw.rlike(r"^\s+$"), raw).otherwise(F.coalesce(parsed, F.lit("")))
+
+
 def parse_pages(records: DataFrame) -> DataFrame:
     """Parse each ``xml`` record; adds the page columns and ``reason`` (null when well formed).
 
@@ -57,7 +69,7 @@ def parse_pages(records: DataFrame) -> DataFrame:
         F.col("_p.title").alias("title"),
         F.col("_p.revision.id").alias("revision_id"),
         ts.alias("revision_ts"),
-        F.coalesce(F.col("_p.revision.text._VALUE"), F.lit("")).alias("text"),
+        _text_kept(F.col("_p.revision.text._VALUE"), F.col("xml")).alias("text"),
         reason.alias("reason"),
     )
 
