@@ -84,12 +84,22 @@ def write_assignments(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def torque_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per (station, line): first arrival, its line_id and the number of copies."""
-    raw = _lines(spark, data_dir)
-    first = F.min(F.struct("received_at", "line_id"))
-    return raw.groupBy("station", "line").agg(first.alias("f"), F.count(F.lit(1)).alias("copies")) \
-        .select("station", "line", F.col("f.line_id").alias("line_id"),
-                F.col("f.received_at").alias("received_at"), "copies")
+    """One row per (station, line): first arrival, its line_id and the number of copies.
+
+    Rows are first collapsed per (station, line, arrival time) keeping the
+    smallest line_id; within a (station, line) every arrival time is then
+    unique, so ``min_by(line_id, received_at)`` picks the first arrival
+    exactly. Both steps keep fixed-width buffers (hash aggregates) and share
+    one shuffle on (station, line).
+    """
+    raw = _lines(spark, data_dir).repartition("station", "line")
+    per_time = raw.groupBy("station", "line", "received_at").agg(
+        F.min("line_id").alias("line_id"), F.count(F.lit(1)).alias("n"))
+    return per_time.groupBy("station", "line").agg(
+        F.min_by("line_id", "received_at").alias("line_id"),
+        F.min("received_at").alias("received_at"),
+        F.sum("n").alias("copies"),
+    ).select("station", "line", "line_id", "received_at", "copies")
 
 
 def torque_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
