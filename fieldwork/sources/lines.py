@@ -181,6 +181,24 @@ def connection_records(df: DataFrame) -> DataFrame:
 TORQUE_FIVE = f"^ *{NUMBER} *(?:, *{NUMBER} *){{4}}(?:,.*)?$"
 
 
+def reading_time(line: Column) -> Column:
+    """The sixth field of a six-field torque line as a local timestamp, else null.
+
+    Null also for an impossible date or time. This is the only part of the
+    parse a streaming job needs before its watermark.
+    """
+    parts = _fields(line)
+    ts_text = F.trim(F.when(F.size(parts) == 6, F.element_at(parts, 6)))
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(ts_text, TORQUE_TIME, i).cast("int")
+
+    return F.when(
+        ts_text.rlike(TORQUE_TIME),
+        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), F.lit(0)),
+    )
+
+
 def parse_torque(df: DataFrame) -> DataFrame:
     """Add x, y, flag, flag2, flag3, ``reading_ts`` and ``reason``.
 
@@ -192,15 +210,7 @@ def parse_torque(df: DataFrame) -> DataFrame:
     parts = _fields(line)
     n = F.size(parts)
     five = line.rlike(TORQUE_FIVE)
-    ts_text = F.trim(F.when(n == 6, F.element_at(parts, 6)))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(ts_text, TORQUE_TIME, i).cast("int")
-
-    ts = F.when(
-        ts_text.rlike(TORQUE_TIME),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), F.lit(0)),
-    )
+    ts = reading_time(line)
     numbers = F.when(five & n.isin(*TORQUE_WIDTHS), F.slice(parts, 1, 5).cast("array<double>"))
     reason = (
         F.when(~n.isin(*TORQUE_WIDTHS), F.format_string("expected 5 or 6 fields, found %d", n))

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldwork.operators import features as FT
 from fieldwork.operators import mixture as M
 from fieldwork.operators import text as T
-from fieldwork.sources.lines import parse_connection, parse_torque
+from fieldwork.sources.lines import parse_connection, parse_torque, reading_time
 from fieldwork.sources.sinks import record_with_component
 from fieldwork.sources.wiki import parse_pages
 from fieldwork.streaming.sinks import batch_writer, multi_writer, read_append, read_upserted, start
@@ -66,11 +66,15 @@ def read_station_counts(spark, out: str) -> DataFrame:
 
 
 def _readings_with_time(stream: DataFrame, lateness: str) -> DataFrame:
-    parsed = parse_torque(stream).where(
-        F.col("reason").isNull() & F.col("reading_ts").isNotNull())
-    return (parsed.withColumn("_event", _event_time("reading_ts"))
-            .withWatermark("_event", lateness)
-            .dropDuplicatesWithinWatermark(["line_id"]))
+    """Distinct well-formed readings that carry a reading time, with ``_event``.
+
+    Only the reading time is taken from the line before the watermark and the
+    deduplication; the full parse runs after that shuffle, on every partition.
+    """
+    timed = stream.withColumn("_event", reading_time(F.col("line")).cast("timestamp")).where(
+        F.col("_event").isNotNull())
+    deduped = timed.withWatermark("_event", lateness).dropDuplicatesWithinWatermark(["line_id"])
+    return parse_torque(deduped).where(F.col("reason").isNull())
 
 
 def start_hourly_windows(stream: DataFrame, out: str, checkpoint: str,
