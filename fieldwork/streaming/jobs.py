@@ -73,7 +73,9 @@ def _readings_with_time(stream: DataFrame, lateness: str) -> DataFrame:
     """
     timed = stream.withColumn("_event", reading_time(F.col("line")).cast("timestamp")).where(
         F.col("_event").isNotNull())
-    deduped = timed.withWatermark("_event", lateness).dropDuplicatesWithinWatermark(["line_id"])
+    # copies share their reading time, so keying on it is exact and lets the
+    # watermark evict the key state
+    deduped = timed.withWatermark("_event", lateness).dropDuplicates(["line_id", "_event"])
     return parse_torque(deduped).where(F.col("reason").isNull())
 
 

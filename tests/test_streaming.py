@@ -64,3 +64,37 @@ def test_wiki_term_counts_equal_batch(spark, data_root, scratch):
     got = sorted(tuple(r) for r in J.read_term_frequencies(spark, out).collect())
     want = sorted(tuple(r) for r in wiki.term_frequencies(spark, d).collect())
     assert got == want
+
+
+def test_watermark_windows_drop_lines_for_closed_windows(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+
+    # made-up readings for one station; reading time is the sixth field
+    def rows(times, first_id):
+        out = []
+        for i, (h, m) in enumerate(times):
+            t = dt.datetime(2026, 1, 5, h, m)
+            out.append({"line_id": first_id + i, "station": "S",
+                        "received_at": t + dt.timedelta(minutes=5),
+                        "line": f"100,50.0,0,0,0,2026/1/5 {h}:{m:02d}"})
+        return pa.Table.from_pylist(out, schema=pa.schema([
+            ("line_id", pa.int64()), ("station", pa.string()),
+            ("received_at", pa.timestamp("us")), ("line", pa.string())]))
+
+    batches = [[(10, 0), (10, 30), (11, 10), (13, 30)], [(14, 0)], [(10, 45), (12, 20)]]
+    for i, times in enumerate(batches):
+        path = os.path.join(src, f"torque_lines-{i:03d}.parquet")
+        pq.write_table(rows(times, 100 * i), path)
+        os.utime(path, (1_000_000 * (i + 1), 1_000_000 * (i + 1)))
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    run_available(J.start_watermark_windows(stream_table(spark, src, "torque_lines"), out, cp))
+    got = {r.window_start.hour: r.readings for r in J.read_watermark_windows(spark, out).collect()}
+    # one file per micro-batch; late rows are filtered with the previous
+    # batch's watermark, so 10:45 (third batch, watermark 11:30) is dropped,
+    # windows up to 12:00 (14:00 - 2 h) are closed, [12, 13) stays open
+    assert got == {10: 2, 11: 1}
