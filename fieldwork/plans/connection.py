@@ -242,8 +242,7 @@ def connection_anomalies(spark: SparkSession, data_dir: str, k: int = 100, top:
     z = _standardised_input(spark, data_dir)
     model = K.fit_kmeans(z, k, seed)
     scored = K.assign_with_model(model, z)
-    return scored.select("line_id", "label", "cluster", "distance").orderBy(
-        F.desc("distance"), F.asc("line_id")).limit(top)
+    return K.farthest(scored.select("line_id", "label", "cluster", "distance"), top)
 
 
 # -------------------------------------------------------------------- sketches

@@ -80,3 +80,11 @@ def test_rank_results(spark):
     r = C.rank_results(res).orderBy("rank").collect()
     assert [(x.impurity, x.max_depth) for x in r] == [("entropy", 10), ("gini", 10), ("gini", 20)]
     assert [x.winner for x in r] == [True, False, False]
+
+
+def test_farthest_is_the_top_of_a_full_sort(spark):
+    rows = [(i, float((i * 37) % 101) / 7.0) for i in range(500)] + [(1000, 14.0), (999, 14.0)]
+    df = spark.createDataFrame(rows, "line_id long, distance double").repartition(7)
+    got = [(r.line_id, r.distance) for r in K.farthest(df, 25).collect()]
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))[:25]
+    assert got == want
