@@ -22,7 +22,7 @@ FENCE = 3.0
 # measures of a document, each with the least distance from the median that can fail it
 MEASURES = {
     "symbol_share": (F.col("n_symbols") / F.greatest("word_chars", F.lit(1)), 0.05),
-    "repeated_share": (F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)), 0.1),
+    "echoed_share": (F.col("n_echoed_words") / F.greatest("n_words", F.lit(1)), 0.1),
     "word_length": (F.col("word_chars") / F.greatest("n_words", F.lit(1)), 2.0),
 }
 
@@ -65,6 +65,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         *(F.col(c) for c in docs.columns if c != text and not c.startswith("n_")), "_words", "n_symbols",
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        F.size(F.filter("_words", lambda w, i: w == F.get("_words", i - 1))).cast("long").alias("n_echoed_words"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"))
     return _repeated_window_words(counted).drop("_words")
 

@@ -22,14 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # labelled documents of either class that the model is fitted on, at most (in expectation)
-SAMPLE_DOCUMENTS = 4000
-# documents that a word or beginning must occur in to count, and its least log odds to mark words as toxic
-MIN_DOCUMENTS = 5
-MIN_LOG_ODDS = 2.5
+SAMPLE_DOCUMENTS = 3000
+# chance that any neutral word or beginning at all is taken for a toxic one
+FALSE_MARKS = 0.01
 BEGINNINGS = (4, 5, 6)
 CHAIN_WORDS = 32
-CHAINS = 20_000
-STEPS = 150
+CHAINS = 6_000
+STEPS = 80
 EDGES = ".,;:!?\"'()[]{}<>*#$%&|-_"
 WORD = re.compile(r"\S+")
 RESULT = "struct<score:double,spans:array<struct<start:int,stop:int,probability:double>>>"
@@ -96,31 +95,38 @@ def _distinct_texts(rows: list[tuple[str, int]]) -> list[tuple[list[str], int]]:
 def fit_tag_model(rows: list[tuple[str, int]]) -> TagModel:
     """Fit the field on (text, toxic) pairs; without toxic ones nothing is toxic."""
     texts = _distinct_texts([(t, y) for t, y in rows if t])
+    features = lru_cache(None)(word_features)
     toxic, clean = Counter(), Counter()
-    for counts, wanted in ((toxic, 1), (clean, 0)):
-        for words, label in texts:
-            if label == wanted:
-                found = {f for w in set(words) for f in word_features(w)}
-                counts.update(found if wanted else found & toxic.keys())
-        if wanted:
-            toxic = Counter({f: n for f, n in toxic.items() if n >= MIN_DOCUMENTS})
-    total = Counter(label for _, label in texts)
-    odds = {f: math.log((n + 0.5) / (total[1] + 1)) - math.log((clean[f] + 0.5) / (total[0] + 1))
-            for f, n in toxic.items()}
-    known = {f: i for i, f in enumerate(odds)}
+    for words, label in texts:
+        if label == 1:
+            toxic.update({f for w in set(words) for f in features(w)})
+    for words, label in texts:
+        if label == 0:
+            clean.update({f for w in set(words) for f in features(w)} & toxic.keys())
+    # a neutral feature falls into toxic documents at their share of the sample; far more of them mark it
+    share = min(0.99, (sum(label for _, label in texts) + 1) / (len(texts) + 2))
+    bound = math.log(max(1, len(toxic)) / FALSE_MARKS)
+
+    def surplus(n: int, other: int) -> float:
+        rate = n / (n + other)
+        evidence = n * math.log(rate / share) + (other * math.log((1 - rate) / (1 - share)) if other else 0.0)
+        return evidence if rate > share else 0.0
+
+    marked = sorted(f for f, n in toxic.items() if surplus(n, clean[f]) > bound)
+    known = {f: i for i, f in enumerate(marked)}
 
     @lru_cache(None)
     def described(word: str) -> tuple[list[int], bool]:
-        """A word's known features, and whether one marks it as toxic."""
-        features = [f for f in word_features(word) if f in known]
-        return [known[f] for f in features], any(odds[f] >= MIN_LOG_ODDS for f in features)
+        """A word's known features, and whether it has any."""
+        found = [known[f] for f in features(word) if f in known]
+        return found, bool(found)
 
     # chains of words from both classes, those with a toxic word first
     chains = []
     for words, label in texts:
         for at in range(0, len(words), CHAIN_WORDS):
             chain = [described(w) for w in words[at:at + CHAIN_WORDS]]
-            chains.append(([f for f, _ in chain], [int(label == 1 and marked) for _, marked in chain]))
+            chains.append(([f for f, _ in chain], [int(label == 1 and has) for _, has in chain]))
     rng = np.random.default_rng(0)
     order = sorted(range(len(chains)), key=lambda i, r=rng.random(len(chains)): (-any(chains[i][1]), r[i]))[:CHAINS]
     return _climb([chains[i] for i in order], list(known))
