@@ -32,7 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     folder = new_output_dir(spark, "components")
-    current, before = links.where("a != b"), None
+    # links are read several times in a round, so they are made only once
+    links.where("a != b").write.parquet(f"{folder}/links")
+    current, before = spark.read.parquet(f"{folder}/links"), None
     for turn in range(1000):
         _stars(_stars(current, True), False).write.parquet(f"{folder}/{turn}")
         current = spark.read.parquet(f"{folder}/{turn}")
