@@ -21,9 +21,9 @@ SYMBOLS = "[#*$%&|<>]"
 FENCE = 3.0
 # measures of a document, each with the least distance from the median that can fail it
 MEASURES = {
-    "symbol_share": (F.col("n_symbols") / F.greatest("word_chars", F.lit(1)), 0.05),
-    "echoed_share": (F.col("n_echoed_words") / F.greatest("n_words", F.lit(1)), 0.1),
-    "word_length": (F.col("word_chars") / F.greatest("n_words", F.lit(1)), 2.0),
+    "symbol_share": ("n_symbols / greatest(word_chars, 1)", 0.05),
+    "echoed_share": ("n_echoed_words / greatest(n_words, 1)", 0.1),
+    "word_length": ("word_chars / greatest(n_words, 1)", 2.0),
 }
 
 
@@ -71,12 +71,18 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def group_fences(measured: DataFrame, by: list[str]) -> DataFrame:
-    """Per group, the lowest and highest value of each measure that passes."""
+    """Per group, the lowest and highest value of each measure that passes, from documents that pass the base rule.
+
+    Those that fail it count as null: a filter would be pushed down to the
+    text and compute its measures a second time, within the condition.
+    """
     sketches = measured.groupBy(*by).agg(*(
-        F.kll_sketch_agg_double(value.cast("double")).alias(name) for name, (value, _) in MEASURES.items()))
+        F.kll_sketch_agg_double(F.when(~F.col("base_failed"), F.expr(value))).alias(name) for name, (value, _) in MEASURES.items()),
+        F.count_if(~F.col("base_failed")).alias("passed"))
     fences = []
     for name, (_, least) in MEASURES.items():
-        low, middle, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        low, middle, high = (F.when(
+            F.col("passed") > 0, F.kll_sketch_get_quantile_double(name, F.lit(q))) for q in (0.25, 0.5, 0.75))
         reach = FENCE * (high - low)
         fences += [F.least(low - reach, middle - least).alias(f"{name}_low"),
                    F.greatest(high + reach, middle + least).alias(f"{name}_high")]
@@ -94,11 +100,11 @@ def judge_documents(measured: DataFrame, by: tuple[str, ...] = ("lang", "source"
     base = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     judged = measured.withColumn("base_failed", base)
-    fences = group_fences(judged.where("not base_failed"), list(by)).withColumnsRenamed({c: f"_{c}" for c in by})
+    fences = group_fences(judged, list(by)).withColumnsRenamed({c: f"_{c}" for c in by})
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]
     within = F.lit(True)
     for name, (value, _) in MEASURES.items():
-        within &= value.between(F.col(f"{name}_low"), F.col(f"{name}_high"))
+        within &= F.expr(value).between(F.col(f"{name}_low"), F.col(f"{name}_high"))
     joined = judged.join(fences, same, "left")
     return joined.withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(False))).select(
         *measured.columns, "base_failed", "kept")
