@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # labelled documents of either class that the model is fitted on, at most (in expectation)
-SAMPLE_DOCUMENTS = 3000
+SAMPLE_DOCUMENTS = 1500
 # chance that any neutral word or beginning at all is taken for a toxic one
 FALSE_MARKS = 0.01
 BEGINNINGS = (4, 5, 6)
@@ -95,7 +95,7 @@ def _distinct_texts(rows: list[tuple[str, int]]) -> list[tuple[list[str], int]]:
 def fit_tag_model(rows: list[tuple[str, int]]) -> TagModel:
     """Fit the field on (text, toxic) pairs; without toxic ones nothing is toxic."""
     texts = _distinct_texts([(t, y) for t, y in rows if t])
-    features = lru_cache(None)(word_features)
+    features = lru_cache(50_000)(word_features)
     toxic, clean = Counter(), Counter()
     for words, label in texts:
         if label == 1:
@@ -115,7 +115,7 @@ def fit_tag_model(rows: list[tuple[str, int]]) -> TagModel:
     marked = sorted(f for f, n in toxic.items() if surplus(n, clean[f]) > bound)
     known = {f: i for i, f in enumerate(marked)}
 
-    @lru_cache(None)
+    @lru_cache(50_000)
     def described(word: str) -> tuple[list[int], bool]:
         """A word's known features, and whether it has any."""
         found = [known[f] for f in features(word) if f in known]
