@@ -18,6 +18,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -255,8 +256,26 @@ def model_table(model: GaussianMixtureModel) -> DataFrame:
 
 
 def assign_multivariate(model: GaussianMixtureModel, df: DataFrame, col: str = "v") -> DataFrame:
-    scored = model.transform(df.withColumn("vec", array_to_vector(F.col(col))))
-    return scored.drop("vec", "probability")
+    """Add ``component``, the one with the highest weighted log density; ties go to the lowest.
+
+    Log densities are compared because densities far from every component are
+    all zero in floating point. Directions without variance are left out, as
+    in a pseudo-inverse.
+    """
+    def log_density(weight: float, mean: np.ndarray, covariance: np.ndarray) -> Column:
+        values, vectors = np.linalg.eigh(covariance)
+        real = values > np.finfo(float).eps * len(values) * values.max()
+        distance = F.lit(0.0)
+        for value, axis in zip(values[real], vectors.T[real]):
+            along = sum((float(a) * (F.get(F.col(col), F.lit(i)) - float(m))
+                         for i, (a, m) in enumerate(zip(axis, mean))), F.lit(0.0))
+            distance += along * along / float(value)
+        return F.lit(float(np.log(weight) - np.log(values[real]).sum() / 2)) - distance / 2
+
+    scores = [log_density(w, r["mean"].toArray(), r["cov"].toArray())
+              for w, r in zip(model.weights, model.gaussiansDF.collect())]
+    return df.withColumn("_scores", F.array(*scores)).withColumn(
+        "component", (F.array_position("_scores", F.array_max("_scores")) - 1).cast("int")).drop("_scores")
 
 
 __all__ = [

@@ -16,7 +16,7 @@ from fieldwork.runtime import new_output_dir
 from fieldwork.sources.lines import read_table, torque_readings
 from fieldwork.sources.sinks import load_mixture, save_mixture
 from fieldwork.streaming import jobs as J
-from fieldwork.streaming.sinks import run_available, stream_table
+from fieldwork.streaming.sinks import read_if_exists, run_available, stream_table
 
 
 def _dirs(spark: SparkSession, job: str, out_dir: str | None):
@@ -57,13 +57,10 @@ def stream_component_assignment(spark: SparkSession, data_dir: str,
     """Save the flag-group mixture of the whole table, load it once, score the stream."""
     root, out, cp = _dirs(spark, "stream_component_assignment", out_dir)
     model_path = f"{root}/mixture"
-    try:
-        table = load_mixture(spark, model_path)
-        mixture = M.Mixture1D.from_table(table)
-    except Exception:
+    if read_if_exists(spark, model_path) is None:
         grouped = FT.split_by_flag(torque_readings(read_table(spark, data_dir, "torque_lines")))
         save_mixture(M.init_from_groups(grouped).table(spark), model_path)
-        mixture = M.Mixture1D.from_table(load_mixture(spark, model_path))
+    mixture = M.Mixture1D.from_table(load_mixture(spark, model_path))
     query = J.start_component_assignment(
         stream_table(spark, data_dir, "torque_lines"), mixture, out, f"{root}/text", cp)
     run_available(query)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from fieldwork.operators import text as T
 from fieldwork.runtime import new_output_dir
 from fieldwork.sources.lines import read_table
+from fieldwork.streaming.sinks import read_if_exists
 from fieldwork.sources.wiki import (
-    latest_revisions,
+    merge_latest,
     malformed_pages,
     parse_pages,
     read_wiki_pages as typed_pages,
@@ -50,14 +51,21 @@ def load_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_latest_revisions(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
-    """Merge all well-formed records into a page table; newest revision per page wins."""
+    """Merge all well-formed records into the page table of ``out_dir``; newest revision per page wins.
+
+    Every merge writes a new version of the table beside the last, which stays
+    readable meanwhile; the highest version is current.
+    """
     out_dir = out_dir or new_output_dir(spark, "wiki_latest_revisions")
     parsed = parse_pages(_records(spark, data_dir))
-    malformed_pages(parsed).write.parquet(f"{out_dir}/quarantine")
+    stored = read_if_exists(spark, f"{out_dir}/pages")
+    version = -1 if stored is None else stored.agg(F.max("version")).first()[0]
+    current = None if stored is None else stored.where(F.col("version") == version).drop("version")
+    malformed_pages(parsed).write.parquet(f"{out_dir}/quarantine/version={version + 1}")
     pages = parsed.where(F.col("reason").isNull()).select(
         "offset", "page_id", "title", "revision_id", "revision_ts", "text")
-    latest_revisions(pages).write.parquet(f"{out_dir}/pages")
-    return spark.read.parquet(f"{out_dir}/pages")
+    merge_latest(current, pages).write.parquet(f"{out_dir}/pages/version={version + 1}")
+    return spark.read.parquet(f"{out_dir}/pages/version={version + 1}")
 
 
 # ------------------------------------------------------- white-space pipeline

@@ -92,9 +92,40 @@ def test_watermark_windows_drop_lines_for_closed_windows(spark, scratch):
         pq.write_table(rows(times, 100 * i), path)
         os.utime(path, (1_000_000 * (i + 1), 1_000_000 * (i + 1)))
     out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
-    run_available(J.start_watermark_windows(stream_table(spark, src, "torque_lines"), out, cp))
+    run_available(J.start_watermark_windows(
+        stream_table(spark, src, "torque_lines", files_per_batch=1), out, cp))
     got = {r.window_start.hour: r.readings for r in J.read_watermark_windows(spark, out).collect()}
     # one file per micro-batch; late rows are filtered with the previous
     # batch's watermark, so 10:45 (third batch, watermark 11:30) is dropped,
     # windows up to 12:00 (14:00 - 2 h) are closed, [12, 13) stays open
     assert got == {10: 2, 11: 1}
+
+
+def test_results_do_not_depend_on_the_order_of_files(spark, data_root, scratch):
+    """Files delivered newest first, one per batch, give what the whole table gives."""
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    table, parts = _write_parts(data_root, src, "torque_lines", 4, "received_at")
+    for i, (path, chunk) in enumerate(reversed(parts)):
+        pq.write_table(chunk, path)
+        os.utime(path, (1_000_000 * (i + 1),) * 2)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    raw = distinct_lines(spark.read.parquet(os.path.join(data_root, "sf0.001", "torque_lines.parquet")))
+    timed = parse_torque(raw).where("reason is null and reading_ts is not null")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        stream = stream_table(spark, src, "torque_lines", files_per_batch=1)
+        out = os.path.join(scratch, "hourly")
+        run_available(J.start_hourly_windows(stream, out, f"{out}-checkpoint"))
+        hours = J.read_hourly_windows(spark, out).collect()
+        late = os.path.join(scratch, "late")
+        run_available(J.start_late_lines(stream, late, f"{late}-checkpoint"))
+        assert J.read_late_lines(spark, late).count() == timed.where(
+            "received_at > reading_ts + interval 1 hour").count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    want = {}
+    for r in timed.select("station", "reading_ts").collect():
+        key = r.station, r.reading_ts.replace(minute=0)
+        want[key] = want.get(key, 0) + 1
+    assert {(r.station, r.window_start): r.readings for r in hours} == want
