@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.functions.numeric import euclidean_distance as vector_distance
@@ -273,9 +273,8 @@ def approx_top_services(spark: SparkSession, data_dir: str, share: float = 0.01)
     """
     r = _records(spark, data_dir)
     counts = r.groupBy("service").agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy(F.lit(0)))
-    return counts.withColumn("_share", F.col("rows") / total).where(
-        F.col("_share") >= share).select("service", "rows")
+    total = F.broadcast(counts.agg(F.sum("rows").alias("total")))  # one row
+    return counts.join(total, F.col("rows") >= share * F.col("total")).select("service", "rows")
 
 
 # ------------------------------------------------------------ reference SQL

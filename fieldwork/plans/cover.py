@@ -151,11 +151,16 @@ def train_decision_tree(spark: SparkSession, data_dir: str, impurity: str = "gin
 def train_categorical_tree(spark: SparkSession, data_dir: str, impurity: str = "gini",
                            max_depth: int = 4, max_bins: int = 100,
                            out_dir: str | None = None) -> DataFrame:
-    """Fit a tree on the collapsed layout with two categorical features."""
+    """Fit a tree on the collapsed layout with two categorical features.
+
+    ``max_bins`` must cover the 40 soil types.
+    """
+    if max_bins < 40:
+        raise ValueError(f"max_bins is {max_bins}, but a feature has 40 categories")
     out_dir = out_dir or new_output_dir(spark, "train_categorical_tree")
     examples = split_examples(spark, data_dir, collapsed=True, out_dir=out_dir)
     train = _part(examples, "train")
-    model = C.train_tree(train, impurity, max_depth, max(max_bins, 40), SEED)
+    model = C.train_tree(train, impurity, max_depth, max_bins, SEED)
     model.write().save(f"{out_dir}/tree")
     row = C.tree_summary(model, impurity, max_depth, max_bins, train.count())
     return spark.createDataFrame([row], C.TREE_SUMMARY_SCHEMA)
@@ -209,9 +214,13 @@ def _overfit_scores(examples: DataFrame) -> DataFrame:
     )
 
 
-def tree_overfit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and validation accuracy of the 12-point categorical tree grid."""
-    scores = _overfit_scores(split_examples(spark, data_dir, collapsed=True))
+def tree_overfit_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Training and validation accuracy of the 12-point categorical tree grid.
+
+    Lines that are malformed or have no category go to ``out_dir``'s quarantine.
+    """
+    out_dir = out_dir or new_output_dir(spark, "tree_overfit_report")
+    scores = _overfit_scores(split_examples(spark, data_dir, collapsed=True, out_dir=out_dir))
     return scores.withColumn("gap", F.col("train_accuracy") - F.col("validation_accuracy"))
 
 

@@ -89,11 +89,11 @@ def torque_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are first collapsed per (station, line, arrival time) keeping the
     smallest line_id; within a (station, line) every arrival time is then
     unique, so ``min_by(line_id, received_at)`` picks the first arrival
-    exactly. Both steps keep fixed-width buffers (hash aggregates) and share
-    one shuffle on (station, line).
+    exactly. Both steps keep fixed-width buffers (hash aggregates) and combine
+    rows before they are shuffled, so a line that repeats without limit is no
+    hot key.
     """
-    raw = _lines(spark, data_dir).repartition("station", "line")
-    per_time = raw.groupBy("station", "line", "received_at").agg(
+    per_time = _lines(spark, data_dir).groupBy("station", "line", "received_at").agg(
         F.min("line_id").alias("line_id"), F.count(F.lit(1)).alias("n"))
     return per_time.groupBy("station", "line").agg(
         F.min_by("line_id", "received_at").alias("line_id"),
