@@ -21,9 +21,9 @@ CONTEXT_TOKENS = 2048
 CACHE_SCHEMA = "version string, digest binary, n_tokens bigint"
 
 
-def squeeze_white_space(text: Column) -> Column:
-    """One space for each run of blanks, tabs and line ends: the same count if a tokenizer drops white space."""
-    return F.regexp_replace(text, "[ \t\n]+", " ")
+def trim_white_space(text: Column) -> Column:
+    """Text without blanks, tabs and line ends around it: the same count if a tokenizer drops white space."""
+    return F.btrim(text, F.lit(" \t\n"))
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, cache: str, key: str = "doc_id", text: str = "text",
@@ -68,5 +68,5 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     sized = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     counts = count_tokens(sized, vocabulary_file("word_bpe_49k.json"), new_output_dir(spark, "token-counts"),
-                          normalise=squeeze_white_space)
+                          normalise=trim_white_space)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))

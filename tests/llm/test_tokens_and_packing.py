@@ -100,12 +100,12 @@ def test_packing_leaves_little_padding():
 def test_token_counts_are_cached(spark, texts, scratch):
     path, cache = vocabulary_file("word_bpe_49k.json"), f"{scratch}/cache"
     library = Tokenizer.from_file(path)
-    squeeze = token_counts.squeeze_white_space
-    first = token_counts.count_tokens(texts, path, cache, normalise=squeeze).collect()
+    trim = token_counts.trim_white_space
+    first = token_counts.count_tokens(texts, path, cache, normalise=trim).collect()
     assert len(first) == texts.count()
     assert all(r.n_tokens == len(library.encode(r.text or "", add_special_tokens=False).ids) for r in first)
     stored = spark.read.parquet(cache).count()
     more = texts.union(spark.createDataFrame([(99, "new text", "x")], texts.schema))
-    assert token_counts.count_tokens(more, path, cache, normalise=squeeze).count() == texts.count() + 1
+    assert token_counts.count_tokens(more, path, cache, normalise=trim).count() == texts.count() + 1
     assert spark.read.parquet(cache).count() == stored + 1  # only the new content was encoded
     assert token_counts.count_tokens(texts.limit(0), path, cache).count() == 0
