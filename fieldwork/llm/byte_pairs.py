@@ -17,10 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm.tokens import RememberingEncoder, vocabulary_file
-
-# how the vocabulary's texts are split before merging
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from fieldwork.llm.tokens import SPLIT_PATTERN, RememberingEncoder, vocabulary_file
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm.tokens import library_encoder, vocabulary_file
+from fieldwork.llm.tokens import byte_level_encoder, vocabulary_file
 
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 256
@@ -77,8 +77,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
                    end_id: int = END_OF_TEXT) -> DataFrame:
     """One row per piece of a document: where it lies in the document and in its sequence, and its ids.
 
-    ``tokenizer`` is the path of a ``tokenizers`` JSON file that every executor
-    can read. ``ids`` holds little-endian unsigned 32-bit ids; every document
+    ``tokenizer`` is the path of a byte-level ``tokenizers`` JSON file that every
+    executor can read. ``ids`` holds little-endian unsigned 32-bit ids; every document
     ends with ``end_id``, so a null or empty text is that id alone. Documents
     longer than ``size`` are cut into full sequences and a rest. Rows with a
     null or repeated key are packed like any other. Other columns are ignored;
@@ -89,7 +89,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def pack(batches):
-        encode, packer = library_encoder(tokenizer), Packer(size, open_sequences)
+        encode, packer = byte_level_encoder(tokenizer), Packer(size, open_sequences)
         first = TaskContext.get().partitionId() << 40
         count = 0
 

@@ -1,4 +1,4 @@
-"""Exact tokenization with a bounded memory of words already seen.
+"""Exact tokenization, with a bounded memory of words already seen where that is faster.
 
 A tokenizer that splits text at white space before merging gives a word the
 same ids wherever it stands, so repeated words need not be encoded again.
@@ -6,18 +6,23 @@ same ids wherever it stands, so repeated words need not be encoded again.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 # white space with the word after it; a split pattern never joins a word to white space behind it
 UNIT = re.compile(r"[ \t\n]*[^ \t\n]+|[ \t\n]+")
 # other white space, in Unicode or only in Python: a text with any is encoded whole
 OTHER_SPACE = re.compile("[\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+# how byte-level vocabularies split a text before merging
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # words remembered per Python worker, about 200 bytes each
 REMEMBERED_WORDS = 400_000
 
@@ -48,6 +53,40 @@ class RememberingEncoder:
         return b"".join(map(self._word, UNIT.findall(text)))
 
 
+def _byte_level_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The vocabulary by bytes: printable Latin-1 characters stand for themselves, the others for U+0100 onwards."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(printable))
+    byte_of = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
+    return {bytes(map(byte_of.__getitem__, token)): rank for token, rank in vocabulary.items()}
+
+
+@lru_cache(2)
+def byte_level_encoder(path: str) -> Callable[[str | None], bytes]:
+    """``library_encoder`` for a byte-level ``tokenizers`` file, several times as fast on texts of many rare words.
+
+    ``tiktoken`` merges by rank, which gives the same ids as long as merges are
+    numbered in their order. Texts with a special string go to ``tokenizers``.
+    """
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    splitter = stored["pre_tokenizer"] or {}
+    if stored["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
+        raise ValueError(f"not a plain byte-level vocabulary: {path}")
+    special = {t["content"]: t["id"] for t in stored["added_tokens"]}
+    vocabulary = {token: i for token, i in stored["model"]["vocab"].items() if token not in special}
+    encode = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=_byte_level_ranks(vocabulary),
+                               special_tokens={}).encode_ordinary
+    whole = library_encoder(path)
+
+    def ids(text: str | None) -> bytes:
+        if not text:
+            return b""
+        return whole(text) if any(s in text for s in special) else array("I", encode(text)).tobytes()
+
+    return ids
+
+
 @lru_cache(2)
 def library_encoder(path: str) -> RememberingEncoder:
     """The encoder of a ``tokenizers`` JSON file, once per Python worker.

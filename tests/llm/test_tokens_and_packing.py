@@ -2,6 +2,7 @@
 
 import base64
 import os
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fieldwork.llm import byte_pairs, packing, token_counts
-from fieldwork.llm.tokens import library_encoder, vocabulary_file
+from fieldwork.llm.tokens import byte_level_encoder, library_encoder, vocabulary_file
 
 ODD_TEXTS = [None, "", " ", "\n\n", "one", "don't  stop\tnow \n", "a  b c", "x<|endoftext|>y", "İstanbul é",
              "ab" * 3000, "word " * 5000, "\x1c\x85 z", "\U0001f600 ok"]
@@ -25,13 +26,27 @@ def texts(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, n_tokens string")
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembered_words_give_the_library_ids(name):
+@pytest.mark.parametrize("name, encoder", [("byte_bpe_50k.json", library_encoder), ("word_bpe_49k.json", library_encoder),
+                                           ("byte_bpe_50k.json", byte_level_encoder)])
+def test_encoders_give_the_library_ids(name, encoder):
     path = vocabulary_file(name)
     library = Tokenizer.from_file(path)
     for text in ODD_TEXTS:
         want = library.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(library_encoder(path)(text), "<u4").tolist() == want, repr(text)
+        assert np.frombuffer(encoder(path)(text), "<u4").tolist() == want, repr(text)
+
+
+@settings(max_examples=300, deadline=None)
+@given(text=st.text(max_size=60))
+def test_byte_level_ids_equal_the_library(text):
+    path = vocabulary_file("byte_bpe_50k.json")
+    want = byte_level_library().encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(byte_level_encoder(path)(text), "<u4").tolist() == want
+
+
+@lru_cache
+def byte_level_library():
+    return Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
 
 
 @pytest.fixture(scope="module")
