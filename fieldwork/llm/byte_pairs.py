@@ -25,6 +25,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
+# prefixes whose last token is kept per Python worker, about 120 bytes each
+REMEMBERED_PREFIXES = 500_000
+# longer strings are encoded front to back, without keeping their prefixes
+SHORT = 100
+
 
 class PrefixEncoder:
     """Encodes byte strings by the ranks of a byte-pair vocabulary."""
@@ -35,6 +40,7 @@ class PrefixEncoder:
         self.longest = max(map(len, ranks))
         self.parts = lru_cache(None)(self._parts)
         self.adjacent = lru_cache(1 << 18)(self._adjacent)
+        self.last: dict[bytes, int] = {}
 
     def _parts(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; itself twice for a byte; None if merging never makes it."""
@@ -104,10 +110,35 @@ class PrefixEncoder:
             end -= len(self.tokens[out[-1]])
         return out[::-1]
 
+    def last_token(self, data: bytes) -> int:
+        """The token that ends the encoding of ``data``; looks only at prefixes that a candidate token leaves."""
+        token = self.last.get(data)
+        if token is None:
+            for start in range(max(0, len(data) - self.longest), len(data)):
+                token = self.ranks.get(data[start:])
+                if (token is not None and (not start or self.adjacent(self.last_token(data[:start]), token))
+                        and self.parts(token) is not None):
+                    break
+            self.last[data] = token
+        return token
+
     def encode(self, data: bytes) -> list[int]:
-        """The ids of one match of the split pattern; a match that is a token is that token."""
+        """The ids of one match of the split pattern; a match that is a token is that token.
+
+        Words share the last tokens of the prefixes that they have in common.
+        """
         whole = self.ranks.get(data)
-        return [whole] if whole is not None else self.ids(self.extend([], data))
+        if whole is not None:
+            return [whole]
+        if len(data) > SHORT:
+            return self.ids(self.extend([], data))
+        if len(self.last) > REMEMBERED_PREFIXES:
+            self.last.clear()
+        out = []
+        while data:
+            out.append(self.last_token(data))
+            data = data[:-len(self.tokens[out[-1]])]
+        return out[::-1]
 
 
 @lru_cache(2)
@@ -119,8 +150,7 @@ def _prefix_encoder(path: str) -> PrefixEncoder:
 def text_encoder(path: str) -> RememberingEncoder:
     """The encoder of a rank file, once per Python worker."""
     encoder, split = _prefix_encoder(path), regex.compile(SPLIT_PATTERN)
-    piece = lru_cache(200_000)(lambda match: encoder.encode(match.encode()))
-    encode = lambda text: [i for match in split.findall(text) for i in piece(match)]
+    encode = lambda text: [i for match in split.findall(text) for i in encoder.encode(match.encode())]
     return RememberingEncoder(encode, encode)
 
 

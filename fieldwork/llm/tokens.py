@@ -13,7 +13,6 @@ from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -32,6 +31,19 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class Memory(dict):
+    """Remembers results of a function of one value; forgets all of them when it holds ``limit``."""
+
+    def __init__(self, function: Callable, limit: int):
+        self.function, self.limit = function, limit
+
+    def __missing__(self, value):
+        if len(self) >= self.limit:
+            self.clear()
+        result = self[value] = self.function(value)
+        return result
+
+
 class RememberingEncoder:
     """Encode texts word by word to little-endian unsigned 32-bit ids.
 
@@ -41,7 +53,7 @@ class RememberingEncoder:
 
     def __init__(self, encode: Callable[[str], list[int]], encode_whole: Callable[[str], list[int]],
                  whole: tuple[str, ...] = ()):
-        self._word = lru_cache(REMEMBERED_WORDS)(lambda word: np.array(encode(word), "<u4").tobytes())
+        self._words = Memory(lambda word: array("I", encode(word)).tobytes(), REMEMBERED_WORDS)
         self._whole_text = encode_whole
         self._whole = whole
 
@@ -49,8 +61,8 @@ class RememberingEncoder:
         if not text:
             return b""
         if any(s in text for s in self._whole) or OTHER_SPACE.search(text):
-            return np.array(self._whole_text(text), "<u4").tobytes()
-        return b"".join(map(self._word, UNIT.findall(text)))
+            return array("I", self._whole_text(text)).tobytes()
+        return b"".join(map(self._words.__getitem__, UNIT.findall(text)))
 
 
 def _byte_level_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
@@ -97,12 +109,12 @@ def library_encoder(path: str) -> RememberingEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    piece = lru_cache(REMEMBERED_WORDS)(lambda p: [t.id for t in tokenizer.model.tokenize(p)])
+    tokenize = tokenizer.model.tokenize
 
     def encode(word: str) -> list[int]:
         if tokenizer.normalizer is not None:
             word = tokenizer.normalizer.normalize_str(word)
-        return [i for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(word) for i in piece(p)]
+        return [t.id for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(word) for t in tokenize(p)]
 
     special = tuple(t.content for t in tokenizer.get_added_tokens_decoder().values())
     return RememberingEncoder(encode, lambda text: tokenizer.encode(text, add_special_tokens=False).ids, special)
