@@ -164,7 +164,8 @@ def encode_text(text: Column, ranks: str) -> Column:
         encoder = text_encoder(ranks)
         return pa.array([encoder(t.as_py()) for t in texts], pa.binary())
 
-    return encode(text)
+    # a deterministic function would be run again for every function that takes its result
+    return encode.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, ranks: str) -> Column:
