@@ -65,7 +65,10 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per label as written, most frequent first."""
-    counts = _records(spark, data_dir).groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
+    parsed = parse_connection(_lines(spark, data_dir))
+    # copies share their line, so only its label needs to be shuffled
+    labels = parsed.where(F.col("reason").isNull()).select("line_id", "label").distinct()
+    counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
     return counts.orderBy(F.desc("rows"), F.asc("label"))
 
 

@@ -26,10 +26,11 @@ EXPECTED_WIDTHS = {
 
 
 def _widths(df: DataFrame, table: str) -> DataFrame:
-    n = field_count(F.col("line"))
-    return distinct_lines(df).select(
-        F.lit(table).alias("table_name"), n.alias("width"),
-        (~n.isin(*EXPECTED_WIDTHS[table])).alias("ragged"))
+    # copies share their line, so only its field count needs to be shuffled
+    widths = df.select("line_id", field_count(F.col("line")).alias("width")).distinct()
+    return widths.select(
+        F.lit(table).alias("table_name"), "width",
+        (~F.col("width").isin(*EXPECTED_WIDTHS[table])).alias("ragged"))
 
 
 def feature_width(spark: SparkSession, data_dir: str) -> DataFrame:
