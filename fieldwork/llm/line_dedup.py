@@ -1,10 +1,10 @@
 """Delete runs of lines that an earlier document, or the same one, already has.
 
-Winnowing: blocks of consecutive lines are hashed, and of the blocks in every
-stretch of lines that is long enough to be deleted, the one with the lowest
-hash is a fingerprint. Two copies of such a stretch therefore share a
-fingerprint. Each place of a fingerprint is compared with the first place it
-occurs at, and the match is extended line by line both ways.
+Winnowing: every stretch of lines that is just long enough to be deleted has a
+fingerprint, the lowest hash of the blocks of lines in it. Two copies of a
+stretch share it, and neighbouring stretches mostly have the same one. Where a
+fingerprint stands in several places, it is extended both ways: the stretches
+around it are compared with those around all its other places.
 """
 
 from __future__ import annotations
@@ -12,66 +12,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# words in a run that is deleted, and in a block that is hashed
+from fieldwork.runtime import new_output_dir
+
+# words in a run that is deleted
 RUN_WORDS = 50
-BLOCK_WORDS = 25
 
 
-def line_fingerprints(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Places of fingerprints: document, line number, block hash, and the lines around the place.
+def fingerprinted_stretches(docs: DataFrame, key: str, text: str, run_words: int = RUN_WORDS) -> DataFrame:
+    """The stretches of lines that begin at each line and end as soon as they have ``run_words`` words.
 
-    Lines are measured in words, empty ones count as one. ``before`` and
-    ``after`` hold (hash, words) of the lines within a run's length, nearest
-    first; ``after`` begins with the block itself. Rows whose key is null or
-    not unique have no places.
+    ``doc``, ``start`` and ``stop`` (exclusive) say where one lies, ``stretch``
+    is its hash; ``block`` is its fingerprint, at line ``at``. Lines without a
+    word are passed over. Rows whose key is null or not unique have none.
     """
     single = docs.groupBy(F.col(key).alias("doc")).agg(F.count("*").alias("n")).where("n = 1")
     lines = docs.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
     lines = lines.select("doc", "line", F.xxhash64("content").alias("hash"), F.size(
-        F.filter(F.split("content", r"\s+"), lambda w: w != "")).alias("words")).join(single, "doc", "left_semi")
-    in_order = Window.partitionBy("doc").orderBy("line")
-    begun = F.sum(F.greatest("words", F.lit(1))).over(in_order) - F.greatest("words", F.lit(1))
+        F.filter(F.split("content", r"\s+"), lambda w: w != "")).alias("words")).where("words > 0")
+    begun = F.sum("words").over(Window.partitionBy("doc").orderBy("line")) - F.col("words")
     by_words = Window.partitionBy("doc").orderBy("begun")
-    item = F.struct("hash", "words")
-    around = lines.withColumn("begun", begun).select(
-        "doc", "line", "begun",
-        F.reverse(F.collect_list(item).over(by_words.rangeBetween(-RUN_WORDS, -1))).alias("before"),
-        F.collect_list(item).over(by_words.rangeBetween(0, RUN_WORDS + BLOCK_WORDS)).alias("after"),
-        F.xxhash64(F.collect_list("hash").over(by_words.rangeBetween(0, BLOCK_WORDS - 1))).alias("block"))
-    lowest = F.min(F.struct("block", "line")).over(by_words.rangeBetween(0, RUN_WORDS - BLOCK_WORDS))
-    chosen = around.withColumn("lowest", lowest["line"])
-    # a block is chosen by its own stretch or by one that starts before it
-    chooses = F.collect_set("lowest").over(by_words.rangeBetween(BLOCK_WORDS - RUN_WORDS, 0))
-    return chosen.withColumn("chosen", F.array_contains(chooses, F.col("line"))).where("chosen").select(
-        "doc", "line", "block", "before", "after")
-
-
-def _equal_lines(a: str, b: str) -> Column:
-    """The lines of ``a`` up to the first that differs from ``b``."""
-    differs = F.array_position(F.transform(F.arrays_zip(F.col(a).alias("a"), F.col(b).alias("b")),
-                                           lambda x: x["a"].eqNullSafe(x["b"])), False)
-    return F.when(differs > 0, F.slice(a, 1, (differs - 1).cast("int"))).otherwise(F.col(a))
-
-
-def repeated_runs(places: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
+    stretch, block_words = by_words.rangeBetween(0, run_words - 1), run_words // 2
+    hashed = lines.join(single, "doc", "left_semi").withColumn("begun", begun).select(
+        "doc", "line", "begun", (F.max("line").over(stretch) + 1).alias("stop"), F.sum("words").over(stretch).alias("n"),
+        F.xxhash64(F.collect_list("hash").over(stretch)).alias("stretch"),
+        F.xxhash64(F.collect_list("hash").over(by_words.rangeBetween(0, block_words - 1))).alias("block"))
+    lowest = F.min(F.struct("block", "line")).over(by_words.rangeBetween(0, run_words - block_words))
+    return hashed.withColumn("lowest", lowest).where(F.col("n") >= run_words).select(
+        "doc", F.col("line").alias("start"), "stop", "stretch", F.col("lowest.line").alias("at"), "lowest.block")
+
+
+def repeated_runs(stretches: DataFrame) -> DataFrame:
     """``doc``, ``start`` and ``stop`` (exclusive) of separate runs of lines that stand earlier elsewhere."""
-    firsts = places.groupBy(F.col("block").alias("_block")).agg(
-        F.min(F.struct("doc", "line", "before", "after")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    matched = places.join(firsts, F.col("block") == F.col("_block")).where(
-        ~(F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("line") == F.col("first.line"))))
-    matched = matched.select("doc", "line", "before", "after", F.col("first.before").alias("first_before"),
-                             F.col("first.after").alias("first_after"))
-    matched = matched.select("doc", "line", _equal_lines("before", "first_before").alias("up"),
-                             _equal_lines("after", "first_after").alias("down"))
-    words = F.aggregate(F.concat("up", "down"), F.lit(0), lambda total, x: total + x["words"])
-    runs = matched.where(words >= run_words).select(
-        "doc", (F.col("line") - F.size("up")).alias("start"), (F.col("line") + F.size("down")).alias("stop"))
+    place = F.struct("doc", "at")
+    shared = stretches.groupBy("block").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    around = stretches.join(shared, "block", "left_semi")
+    firsts = around.groupBy("stretch").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"))
+    runs = around.join(firsts.where("n > 1"), "stretch").where(F.struct("doc", "start") != F.col("first"))
     # runs that overlap or touch become one
-    earlier = Window.partitionBy("doc").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.coalesce(F.col("start") > F.max("stop").over(earlier), F.lit(True)).cast("int")
-    island = F.sum("fresh").over(Window.partitionBy("doc").orderBy("start", "stop"))
-    return runs.distinct().withColumn("fresh", fresh).withColumn("island", island).groupBy("doc", "island").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop")).drop("island")
+    island = F.sum("fresh").over(Window.partitionBy("doc").orderBy("start"))
+    return runs.select("doc", "start", "stop").withColumn("fresh", fresh).withColumn("island", island).groupBy(
+        "doc", "island").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("island")
 
 
 def drop_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -83,7 +65,10 @@ def drop_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text",
     document the first. A text that is all copies becomes empty; a null text
     stays null. Keys should be unique: rows with equal or null keys keep their text.
     """
-    runs = repeated_runs(line_fingerprints(docs, key, text), run_words).groupBy("doc").agg(
+    # written once: they are read three times
+    folder = new_output_dir(docs.sparkSession, "line-stretches")
+    fingerprinted_stretches(docs, key, text, run_words).write.parquet(folder)
+    runs = repeated_runs(docs.sparkSession.read.parquet(folder)).groupBy("doc").agg(
         F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_runs"))
     rows = docs.drop("n_lines_removed").join(runs, F.col(key) == F.col("doc"), "left").drop("doc")
     lines = F.split(text, "\n")

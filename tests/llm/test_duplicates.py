@@ -82,6 +82,30 @@ def test_later_copies_of_long_runs_are_deleted(spark):
     assert line_dedup.drop_repeated_runs(docs.limit(0)).count() == 0
 
 
+def test_runs_are_compared_with_every_earlier_place(spark):
+    """Short random lines, so that blocks recur in many contexts, against a search through all stretches."""
+    draw = random.Random(3)
+    choices = [" ".join(f"w{n}.{i}" for i in range(n)) for n in (1, 7, 12, 20, 26)] + ["", "  "]
+    texts = ["\n".join(draw.choice(choices) for _ in range(draw.randint(0, 25))) for _ in range(60)]
+    seen, want = set(), {}
+    for doc, text in enumerate(texts):
+        lines = text.split("\n")
+        full = [i for i, line in enumerate(lines) if line.split()]
+        gone = set()
+        for first in range(len(full)):
+            last = next((n for n in range(first, len(full)) if sum(
+                len(lines[i].split()) for i in full[first:n + 1]) >= line_dedup.RUN_WORDS), None)
+            if last is not None:
+                stretch = tuple(lines[i] for i in full[first:last + 1])
+                if stretch in seen:
+                    gone.update(range(full[first], full[last] + 1))
+                seen.add(stretch)
+        want[doc] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_runs(docs).collect()} == want
+    assert any(want[doc] != text for doc, text in enumerate(texts))
+
+
 def test_edit_fingerprints_follow_edits(spark):
     draw = random.Random(1)
     text = "".join(draw.choice("abcdefgh ij\n") for _ in range(4000))
