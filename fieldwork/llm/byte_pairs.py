@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import base64
 import math
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -17,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm.tokens import SPLIT_PATTERN, RememberingEncoder, vocabulary_file
+from fieldwork.llm.tokens import REMEMBERED_WORDS, SPLIT_PATTERN, Memory, vocabulary_file
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -114,11 +116,13 @@ class PrefixEncoder:
         """The token that ends the encoding of ``data``; looks only at prefixes that a candidate token leaves."""
         token = self.last.get(data)
         if token is None:
-            for start in range(max(0, len(data) - self.longest), len(data)):
-                token = self.ranks.get(data[start:])
-                if (token is not None and (not start or self.adjacent(self.last_token(data[:start]), token))
-                        and self.parts(token) is not None):
-                    break
+            token_of, size = self.ranks.get, len(data)
+            for start in range(max(0, size - self.longest), size):
+                token = token_of(data[start:])
+                if token is not None and self.parts(token) is not None:
+                    before = data[:start]
+                    if not start or self.adjacent(self.last.get(before) or self.last_token(before), token):
+                        break
             self.last[data] = token
         return token
 
@@ -134,10 +138,11 @@ class PrefixEncoder:
             return self.ids(self.extend([], data))
         if len(self.last) > REMEMBERED_PREFIXES:
             self.last.clear()
-        out = []
+        out, last, tokens = [], self.last, self.tokens
         while data:
-            out.append(self.last_token(data))
-            data = data[:-len(self.tokens[out[-1]])]
+            token = last.get(data) or self.last_token(data)
+            out.append(token)
+            data = data[:-len(tokens[token])]
         return out[::-1]
 
 
@@ -147,11 +152,11 @@ def _prefix_encoder(path: str) -> PrefixEncoder:
 
 
 @lru_cache(2)
-def text_encoder(path: str) -> RememberingEncoder:
-    """The encoder of a rank file, once per Python worker."""
+def text_encoder(path: str) -> Callable[[str | None], bytes]:
+    """Encodes texts to little-endian unsigned 32-bit ids by a rank file; one per Python worker."""
     encoder, split = _prefix_encoder(path), regex.compile(SPLIT_PATTERN)
-    encode = lambda text: [i for match in split.findall(text) for i in encoder.encode(match.encode())]
-    return RememberingEncoder(encode, encode)
+    matches = Memory(lambda match: array("I", encoder.encode(match.encode())).tobytes(), REMEMBERED_WORDS)
+    return lambda text: b"".join(map(matches.__getitem__, split.findall(text or "")))
 
 
 def encode_text(text: Column, ranks: str) -> Column:

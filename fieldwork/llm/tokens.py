@@ -24,6 +24,8 @@ OTHER_SPACE = re.compile("[\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u20
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # words remembered per Python worker, about 200 bytes each
 REMEMBERED_WORDS = 400_000
+# longer ones are not remembered, so that the memory stays bounded
+LONGEST_REMEMBERED = 200
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -32,12 +34,14 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 
 class Memory(dict):
-    """Remembers results of a function of one value; forgets all of them when it holds ``limit``."""
+    """Remembers results of a function of one string; forgets all of them when it holds ``limit``."""
 
     def __init__(self, function: Callable, limit: int):
         self.function, self.limit = function, limit
 
     def __missing__(self, value):
+        if len(value) > LONGEST_REMEMBERED:
+            return self.function(value)
         if len(self) >= self.limit:
             self.clear()
         result = self[value] = self.function(value)
