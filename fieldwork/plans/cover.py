@@ -8,6 +8,7 @@ go below the shared folder of :func:`fieldwork.runtime.shared_root` unless an
 
 from __future__ import annotations
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from fieldwork.sources.lines import (
 SEED = 42
 RAW_WIDTH = 54
 COLLAPSED_WIDTH = 12
+CATEGORICAL_GRID = C.grid(["gini", "entropy"], [10, 20, 30], [40, 300])
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,10 +204,9 @@ def tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _overfit_scores(examples: DataFrame) -> DataFrame:
-    points = C.grid(["gini", "entropy"], [10, 20, 30], [40, 300])
     train = _part(examples, "train")
     scores, _ = C.grid_scores(
-        train, {"train": train, "validation": _part(examples, "validation")}, points, SEED
+        train, {"train": train, "validation": _part(examples, "validation")}, CATEGORICAL_GRID, SEED
     )
     keys = ["impurity", "max_depth", "max_bins"]
     return scores.groupBy(*keys).agg(
@@ -287,6 +288,51 @@ def cover_forest_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return C.predict(model, examples, keep=("line_id", "split", "label"))
 
 
+def cover_final_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refit the best categorical tree on train and validation rows; judge it once on the test rows.
+
+    Side outputs below ``out_dir``: quarantine, the final tree, and its
+    confusion matrix and per-class precision and recall on the test rows.
+    """
+    out_dir = out_dir or new_output_dir(spark, "cover_final_model_job")
+    examples = split_examples(spark, data_dir, collapsed=True, out_dir=out_dir)
+    scores, _ = C.grid_scores(
+        _part(examples, "train"), {"validation": _part(examples, "validation")}, CATEGORICAL_GRID, SEED)
+    best = scores.withColumnRenamed("accuracy", "validation_accuracy").orderBy(*_best_first()).first()
+    fit = examples.where("split != 'test'")
+    model = C.train_tree(fit, best["impurity"], best["max_depth"], best["max_bins"], SEED)
+    model.write().save(f"{out_dir}/tree")
+    scored = C.predict(model, _part(examples, "test"))
+    C.confusion_matrix(scored).write.parquet(f"{out_dir}/test_confusion")
+    C.class_precision_recall(scored).write.parquet(f"{out_dir}/test_precision_recall")
+    return C.accuracy(scored).select(
+        F.lit(best["impurity"]).alias("impurity"), F.lit(best["max_depth"]).cast("int").alias("max_depth"),
+        F.lit(best["max_bins"]).cast("int").alias("max_bins"),
+        F.lit(best["validation_accuracy"]).alias("validation_accuracy"), F.lit(fit.count()).cast("long").alias("fit_rows"),
+        F.col("rows").alias("test_rows"), F.col("accuracy").alias("test_accuracy"))
+
+
+def score_lines(lines: DataFrame, forest: str, out_dir: str) -> DataFrame:
+    """Cover class (0-6) of unlabelled survey lines, by the forest saved in folder ``forest``.
+
+    A line has the 54 numbers of a labelled one without its cover type. Lines
+    that cannot be scored go to ``out_dir``'s quarantine.
+    """
+    model = RandomForestClassificationModel.load(forest)
+    if model.numFeatures != COLLAPSED_WIDTH:
+        raise ValueError(f"the forest takes {model.numFeatures} features instead of {COLLAPSED_WIDTH}")
+    numbers = F.when(F.col("line").rlike(number_list_pattern(RAW_WIDTH)), F.split("line", ",", -1).cast("array<double>"))
+    # the place of the cover type stays empty
+    read = distinct_lines(lines.select("line_id", "line")).withColumn(
+        "values", F.concat(numbers, F.array(F.lit(None).cast("double"))))
+    hot = F.exists(F.slice("values", 11, 4), lambda v: v == 1) & F.exists(F.slice("values", 15, 40), lambda v: v == 1)
+    checked = read.withColumn("reason", F.when(F.col("values").isNull(), "expected 54 decimal numbers").when(
+        ~hot, "one-hot block has no 1"))
+    malformed(checked, "cover_lines").write.parquet(f"{out_dir}/quarantine")
+    rows = FT.collapse_one_hot(checked.where(F.col("reason").isNull()).select("line_id", "values"))
+    return C.predict(model, C.as_examples(rows, COLLAPSED_WIDTH, categorical=C.COVER_CATEGORIES), keep=("line_id",))
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements over the raw table (registered as a view under its name)
 # stating what the queries above return; tests compare the two.

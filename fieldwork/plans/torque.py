@@ -271,6 +271,26 @@ def torque_seeded_mixture_job(spark: SparkSession, data_dir: str,
     return out
 
 
+def torque_flag_review_job(spark: SparkSession, data_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Joints whose recorded flag contradicts their torque under the fitted mixture.
+
+    ``probability`` is that of the component, which is numbered like the flag
+    group it was seeded from. Malformed lines go to quarantine.
+    """
+    out_dir = out_dir or new_output_dir(spark, "torque_flag_review_job")
+    parsed = parse_torque(distinct_lines(_lines(spark, data_dir)))
+    malformed(parsed, "torque_lines").write.parquet(f"{out_dir}/quarantine")
+    good = cut_lineage(parsed.where(F.col("reason").isNull()).select(
+        "line_id", "station", "received_at", "x", "flag", FT.flag_group(F.col("flag")).alias("group")))
+    _, fitted = _seeded_fit(good)
+    best = F.greatest(*(M.log_component(F.col("x"), *parameters) for parameters in zip(
+        fitted.weights, fitted.means, fitted.variances)))
+    return M.assign(good, fitted).where("component != group").select(
+        "line_id", "station", "received_at", "x", "flag", F.col("group").cast("int").alias("flag_group"), "component",
+        F.exp(best - F.col("log_density")).alias("probability"))
+
+
 # ------------------------------------------------------- multivariate mixture
 
 

@@ -16,20 +16,19 @@ PAGE_COLUMNS = ["offset", "page_id", "title", "revision_id", "revision_ts", "tex
 
 
 def read_xml_records(spark: SparkSession, path: str, row_tag: str = "page") -> DataFrame:
-    """Raw ``<page>...</page>`` fragments of a large XML dump, one row each.
+    """The ``<page>...</page>`` records of XML dump files exactly as written, one row each.
 
-    The text reader splits the file at every closing tag, so a huge dump is
-    read in parallel splits; the fragments are then parsed like stored
-    records by :func:`parse_pages`. ``offset`` is a unique, increasing row id
-    (not a byte offset). A cut-off last record fails to parse and is
-    quarantined there.
+    The text reader cuts the files at every start tag, so a huge dump is read
+    in parallel splits; what follows a record's end tag is left out. A record
+    cut off before its end tag has no row. A file must not begin inside a
+    record. ``offset`` is a unique, increasing row id (not a byte offset). The
+    records can be parsed like stored ones by :func:`parse_pages`.
     """
-    df = spark.read.text(path, lineSep=f"</{row_tag}>")
-    frag = F.regexp_extract("value", f"(?s)(<{row_tag}>.*)", 1)
-    return df.select(
+    start, end = f"<{row_tag}>", f"</{row_tag}>"
+    pieces = spark.read.text(path, lineSep=start).where(F.col("value").contains(end))
+    return pieces.select(
         F.monotonically_increasing_id().alias("offset"),
-        F.concat(frag, F.lit(f"</{row_tag}>")).alias("xml"),
-    ).where(F.length(frag) > 0)
+        F.concat(F.lit(start), F.substring_index("value", end, 1), F.lit(end)).alias("xml"))
 
 
 def _text_kept(parsed: F.Column, xml: F.Column) -> F.Column:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldwork.operators import mixture as M
+from fieldwork.plans import torque
 
 
 def _grouped(spark, pairs):
@@ -102,3 +103,18 @@ def test_em_per_group_matches_single(spark):
                      M.init_from_groups(df.where(F.col("station") == "A")))
     assert fitted[("A", 0)].mean == pytest.approx(single.means[0], rel=1e-9)
     assert fitted[("A", 1)].variance == pytest.approx(single.variances[1], rel=1e-9)
+
+
+def test_flag_review_lists_joints_on_the_other_side_of_the_mixture(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    mixture = {r.component: r for r in torque.gmm_components(spark, data_dir).where("model = 'fitted'").collect()}
+    want = {}
+    for r in torque.parse_torque_lines(spark, data_dir).collect():
+        logs = [math.log(m.weight) - math.log(m.variance) / 2 - (r.x - m.mean) ** 2 / (2 * m.variance)
+                for _, m in sorted(mixture.items())]
+        component, group = int(logs[1] > logs[0]), int(int(r.flag) != 0)
+        if component != group:
+            want[r.line_id] = (group, component, 1 / (1 + math.exp(-abs(logs[0] - logs[1]))))
+    found = torque.torque_flag_review_job(spark, data_dir, scratch + "/job").collect()
+    assert want and {r.line_id: (r.flag_group, r.component, pytest.approx(r.probability)) for r in found} == want
+    assert spark.read.parquet(f"{scratch}/job/quarantine").count() > 0

@@ -8,6 +8,7 @@ from fieldwork.operators import classify as C
 from fieldwork.operators import kmeans as K
 from fieldwork.operators import mixture as M
 from fieldwork.operators.sampling import random_split
+from fieldwork.plans import cover
 
 
 def test_forest_generalises_planted_rule(spark):
@@ -59,3 +60,39 @@ def test_restarts_keep_the_cheapest(spark):
     best, costs = K.best_of_restarts(df, 4, seed=1, runs=3, col="features")
     assert len(costs) == 3
     assert best.summary.trainingCost == pytest.approx(min(c for _, c in costs))
+
+
+def test_saved_forest_scores_unlabelled_lines(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    examples = cover.split_examples(spark, data_dir, collapsed=True)
+    forest = C.train_forest(examples, trees=3, max_depth=5, max_bins=60)
+    forest.write().save(f"{scratch}/forest")
+    before = {r.line_id: r.prediction for r in C.predict(forest, examples).collect()}
+    lines = spark.read.parquet(f"{data_dir}/cover_lines.parquet").select(
+        "line_id", F.regexp_replace("line", ",[^,]*$", "").alias("line"))
+    odd = spark.createDataFrame(
+        [(-1, ",".join(["0"] * 54)), (-2, "1,2"), (-3, None), (-4, "")], "line_id long, line string")
+    after = {r.line_id: r.prediction for r in cover.score_lines(
+        lines.union(odd), f"{scratch}/forest", f"{scratch}/out").collect()}
+    assert before and before.items() <= after.items() and min(after) >= 0
+    rejected = {r.line_id for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()}
+    assert {-1, -2, -3, -4} <= rejected and not rejected & after.keys()
+    assert len(rejected | after.keys()) == lines.union(odd).select("line_id").distinct().count()
+
+    narrow = spark.createDataFrame([(i, float(i % 2), [float(i)]) for i in range(20)],
+                                   "line_id long, label double, features array<double>")
+    C.train_forest(C.as_examples(narrow, 1), trees=1, max_depth=1).write().save(f"{scratch}/narrow")
+    with pytest.raises(ValueError, match="1 features"):
+        cover.score_lines(lines, f"{scratch}/narrow", f"{scratch}/none")
+
+
+def test_final_tree_is_judged_on_rows_that_no_fit_has_used(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(cover, "CATEGORICAL_GRID", C.grid(["gini"], [1, 6], [40]))
+    row = cover.cover_final_model_job(spark, f"{data_root}/sf0.001", scratch + "/job").first()
+    parts = cover.split_examples(spark, f"{data_root}/sf0.001", collapsed=True).groupBy("split").count()
+    rows = {r["split"]: r["count"] for r in parts.collect()}
+    assert (row.fit_rows, row.test_rows) == (rows["train"] + rows["validation"], rows["test"])
+    assert row.max_depth == 6 and row.test_accuracy > 0.5
+    cells = spark.read.parquet(f"{scratch}/job/test_confusion").collect()
+    assert sum(c.n for c in cells) == row.test_rows
+    assert sum(c.n for c in cells if c.label == c.prediction) == round(row.test_accuracy * row.test_rows)

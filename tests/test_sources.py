@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldwork.sources.lines import read_numeric_csv
-from fieldwork.sources.wiki import latest_revisions, merge_latest, parse_pages
+from fieldwork.sources.wiki import latest_revisions, merge_latest, parse_pages, read_xml_records
 
 
 def _page(pid, rev, ts, text, title="Tëst &amp; title"):
@@ -63,3 +63,19 @@ def test_latest_revision_is_order_independent(spark):
     for table in (merged, again):
         assert {r.page_id: (r.offset, r.revision_id) for r in table.collect()} == {
             1: (50, 20), 2: (120, 5)}
+
+
+@pytest.mark.parametrize("split_bytes", [64, 1 << 20])
+def test_dump_records_do_not_depend_on_where_files_are_divided(spark, scratch, split_bytes):
+    whole = [f"<page>\n  <id>{i}</id>\r\n <text>a & b &lt;{'é' * i}</text>\n</page>" for i in range(30)]
+    cut = "<page><id>99</id><text>never ended"
+    with open(f"{scratch}/a.xml", "w", newline="") as file:
+        file.write("<dump>\n" + "\n".join([*whole[:7], cut, *whole[7:20], cut]))
+    with open(f"{scratch}/b.xml", "w", newline="") as file:
+        file.write("\n".join([*whole[20:], whole[3]]) + "\n</dump>\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        found = [r.xml for r in read_xml_records(spark, scratch).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(found) == sorted([*whole, whole[3]])
