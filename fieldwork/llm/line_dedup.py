@@ -3,8 +3,10 @@
 Winnowing: every stretch of lines that is just long enough to be deleted has a
 fingerprint, the lowest hash of the blocks of lines in it. Two copies of a
 stretch share it, and neighbouring stretches mostly have the same one. Where a
-fingerprint stands in several places, it is extended both ways: the stretches
-around it are compared with those around all its other places.
+fingerprint stands in several places, the stretches around it are compared with
+those around all its other places. Stretches begin at every line and end at
+every line, so those that match cover a repeated run from its first line to its
+last.
 """
 
 from __future__ import annotations
@@ -19,11 +21,13 @@ RUN_WORDS = 50
 
 
 def fingerprinted_stretches(docs: DataFrame, key: str, text: str, run_words: int = RUN_WORDS) -> DataFrame:
-    """The stretches of lines that begin at each line and end as soon as they have ``run_words`` words.
+    """The shortest stretches of ``run_words`` or more words that begin at each line, and those that end at each.
 
-    ``doc``, ``start`` and ``stop`` (exclusive) say where one lies, ``stretch``
-    is its hash; ``block`` is its fingerprint, at line ``at``. Lines without a
-    word are passed over. Rows whose key is null or not unique have none.
+    Together they cover every longer run to its last line. ``doc``, ``start``
+    and ``stop`` (exclusive) say where one lies in lines, ``begun`` and
+    ``ended`` in words; ``stretch`` is its hash,
+    ``block`` its fingerprint, at line ``at``. Lines without a word are passed
+    over. Rows whose key is null or not unique have none.
     """
     single = docs.groupBy(F.col(key).alias("doc")).agg(F.count("*").alias("n")).where("n = 1")
     lines = docs.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
@@ -33,12 +37,19 @@ def fingerprinted_stretches(docs: DataFrame, key: str, text: str, run_words: int
     by_words = Window.partitionBy("doc").orderBy("begun")
     stretch, block_words = by_words.rangeBetween(0, run_words - 1), run_words // 2
     hashed = lines.join(single, "doc", "left_semi").withColumn("begun", begun).select(
-        "doc", "line", "begun", (F.max("line").over(stretch) + 1).alias("stop"), F.sum("words").over(stretch).alias("n"),
+        "doc", "line", "hash", "words", "begun", (F.col("begun") + F.col("words")).alias("ended"), (F.max("line").over(stretch) + 1).alias("stop"), F.sum("words").over(stretch).alias("n"),
         F.xxhash64(F.collect_list("hash").over(stretch)).alias("stretch"),
         F.xxhash64(F.collect_list("hash").over(by_words.rangeBetween(0, block_words - 1))).alias("block"))
     lowest = F.min(F.struct("block", "line")).over(by_words.rangeBetween(0, run_words - block_words))
-    return hashed.withColumn("lowest", lowest).where(F.col("n") >= run_words).select(
-        "doc", F.col("line").alias("start"), "stop", "stretch", F.col("lowest.line").alias("at"), "lowest.block")
+    # a stretch that ends at a line holds the one that begins at its first line, and shares its fingerprint
+    before = Window.partitionBy("doc").orderBy("ended").rangeBetween(1 - run_words, 0)
+    both = hashed.withColumn("lowest", lowest).select("doc", F.array(
+        F.struct("n", "begun", F.col("line").alias("start"), "stop", "stretch", "lowest"),
+        F.struct(F.sum("words").over(before).alias("n"), F.min("begun").over(before).alias("begun"), F.min("line").over(before).alias("start"),
+                 (F.col("line") + 1).alias("stop"), F.xxhash64(F.collect_list("hash").over(before)).alias("stretch"),
+                 F.first("lowest").over(before).alias("lowest"))).alias("both"))
+    return both.select("doc", F.inline(F.array_distinct("both"))).where(F.col("n") >= run_words).select(
+        "doc", "start", "stop", "begun", (F.col("begun") + F.col("n")).alias("ended"), "stretch", F.col("lowest.line").alias("at"), "lowest.block")
 
 
 def repeated_runs(stretches: DataFrame) -> DataFrame:
@@ -48,11 +59,11 @@ def repeated_runs(stretches: DataFrame) -> DataFrame:
     around = stretches.join(shared, "block", "left_semi")
     firsts = around.groupBy("stretch").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"))
     runs = around.join(firsts.where("n > 1"), "stretch").where(F.struct("doc", "start") != F.col("first"))
-    # runs that overlap or touch become one
+    # runs that overlap, touch or have only blank lines between them become one
     earlier = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    fresh = F.coalesce(F.col("start") > F.max("stop").over(earlier), F.lit(True)).cast("int")
+    fresh = F.coalesce(F.col("begun") > F.max("ended").over(earlier), F.lit(True)).cast("int")
     island = F.sum("fresh").over(Window.partitionBy("doc").orderBy("start"))
-    return runs.select("doc", "start", "stop").withColumn("fresh", fresh).withColumn("island", island).groupBy(
+    return runs.select("doc", "start", "stop", "begun", "ended").withColumn("fresh", fresh).withColumn("island", island).groupBy(
         "doc", "island").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("island")
 
 

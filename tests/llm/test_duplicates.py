@@ -82,25 +82,31 @@ def test_later_copies_of_long_runs_are_deleted(spark):
     assert line_dedup.drop_repeated_runs(docs.limit(0)).count() == 0
 
 
-def test_runs_are_compared_with_every_earlier_place(spark):
-    """Short random lines, so that blocks recur in many contexts, against a search through all stretches."""
+def test_runs_are_deleted_to_their_last_line(spark):
+    """Short random lines, so that runs recur in many contexts, against all common runs with any earlier place."""
     draw = random.Random(3)
-    choices = [" ".join(f"w{n}.{i}" for i in range(n)) for n in (1, 7, 12, 20, 26)] + ["", "  "]
+    choices = [" ".join(f"w{n}.{i}" for i in range(n)) for n in (1, 7, 12, 20, 26, 60)] + ["", "  "]
     texts = ["\n".join(draw.choice(choices) for _ in range(draw.randint(0, 25))) for _ in range(60)]
-    seen, want = set(), {}
-    for doc, text in enumerate(texts):
-        lines = text.split("\n")
-        full = [i for i, line in enumerate(lines) if line.split()]
-        gone = set()
-        for first in range(len(full)):
-            last = next((n for n in range(first, len(full)) if sum(
-                len(lines[i].split()) for i in full[first:n + 1]) >= line_dedup.RUN_WORDS), None)
-            if last is not None:
-                stretch = tuple(lines[i] for i in full[first:last + 1])
-                if stretch in seen:
-                    gone.update(range(full[first], full[last] + 1))
-                seen.add(stretch)
-        want[doc] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    split = [text.split("\n") for text in texts]
+    full = [[i for i, line in enumerate(lines) if line.split()] for lines in split]
+    places = [(doc, n) for doc, lines in enumerate(full) for n in range(len(lines))]
+    gone = {doc: set() for doc in range(len(texts))}
+    for doc, n in places:
+        for other, m in places:
+            if (other, m) >= (doc, n):
+                break
+            run = []
+            for i, j in zip(full[doc][n:], full[other][m:]):
+                if split[doc][i] != split[other][j]:
+                    break
+                run.append(i)
+            if sum(len(split[doc][i].split()) for i in run) >= line_dedup.RUN_WORDS:
+                gone[doc].update(range(run[0], run[-1] + 1))
+    for doc, lines in enumerate(full):  # blank lines between deleted ones go with them
+        for i, j in zip(lines, lines[1:]):
+            if {i, j} <= gone[doc]:
+                gone[doc].update(range(i, j))
+    want = {doc: "\n".join(x for i, x in enumerate(lines) if i not in gone[doc]) for doc, lines in enumerate(split)}
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_runs(docs).collect()} == want
     assert any(want[doc] != text for doc, text in enumerate(texts))
