@@ -1,16 +1,18 @@
-"""Delete runs of lines that an earlier document, or the same one, already has.
-
-Winnowing: every stretch of lines that is just long enough to be deleted has a
-fingerprint, the lowest hash of the blocks of lines in it. Two copies of a
-stretch share it, and neighbouring stretches mostly have the same one. Where a
-fingerprint stands in several places, the stretches around it are compared with
-those around all its other places. Stretches begin at every line and end at
-every line, so those that match cover a repeated run from its first line to its
-last.
+"""Delete runs of words that an earlier document, or the same one, already has.
+
+Every long run holds fingerprints of the words around its anchors. Anchors are
+words with a rare hash; where none is near, every word is one. Whether a word
+is an anchor depends on its neighbours alone, so two copies of a run have the
+same ones. Where a fingerprint stands in several places, all stretches of words
+around it that are just long enough to be deleted are compared with those
+around all its other places. The stretches that match cover a repeated run from
+its first word to its last.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,83 +20,151 @@ from fieldwork.runtime import new_output_dir
 
 # words in a run that is deleted
 RUN_WORDS = 50
+# one word in so many has a rare hash
+RARITY = 10
+SPACE = " \t\n\x0b\f\r"
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def fingerprinted_stretches(docs: DataFrame, key: str, text: str, run_words: int = RUN_WORDS) -> DataFrame:
-    """The shortest stretches of ``run_words`` or more words that begin at each line, and those that end at each.
+def _word_hashes(text: Column) -> Column:
+    return F.transform(F.split(F.btrim(text, F.lit(SPACE)), r"\s+"), lambda w: F.xxhash64(w))
 
-    Together they cover every longer run to its last line. ``doc``, ``start``
-    and ``stop`` (exclusive) say where one lies in lines, ``begun`` and
-    ``ended`` in words; ``stretch`` is its hash,
-    ``block`` its fingerprint, at line ``at``. Lines without a word are passed
-    over. Rows whose key is null or not unique have none.
+
+def _reach(run_words: int) -> tuple[int, int]:
+    """Words on either side of an anchor that its fingerprint covers, and that have no rare hash if it has none.
+
+    Of any ``run_words`` words, one is an anchor with both inside: either a
+    word at least ``around`` from the ends is rare, or the middle one is far from any.
     """
-    single = docs.groupBy(F.col(key).alias("doc")).agg(F.count("*").alias("n")).where("n = 1")
-    lines = docs.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
-    lines = lines.select("doc", "line", F.xxhash64("content").alias("hash"), F.size(
-        F.filter(F.split("content", r"\s+"), lambda w: w != "")).alias("words")).where("words > 0")
-    begun = F.sum("words").over(Window.partitionBy("doc").orderBy("line")) - F.col("words")
-    by_words = Window.partitionBy("doc").orderBy("begun")
-    stretch, block_words = by_words.rangeBetween(0, run_words - 1), run_words // 2
-    hashed = lines.join(single, "doc", "left_semi").withColumn("begun", begun).select(
-        "doc", "line", "hash", "words", "begun", (F.col("begun") + F.col("words")).alias("ended"), (F.max("line").over(stretch) + 1).alias("stop"), F.sum("words").over(stretch).alias("n"),
-        F.xxhash64(F.collect_list("hash").over(stretch)).alias("stretch"),
-        F.xxhash64(F.collect_list("hash").over(by_words.rangeBetween(0, block_words - 1))).alias("block"))
-    lowest = F.min(F.struct("block", "line")).over(by_words.rangeBetween(0, run_words - block_words))
-    # a stretch that ends at a line holds the one that begins at its first line, and shares its fingerprint
-    before = Window.partitionBy("doc").orderBy("ended").rangeBetween(1 - run_words, 0)
-    both = hashed.withColumn("lowest", lowest).select("doc", F.array(
-        F.struct("n", "begun", F.col("line").alias("start"), "stop", "stretch", "lowest"),
-        F.struct(F.sum("words").over(before).alias("n"), F.min("begun").over(before).alias("begun"), F.min("line").over(before).alias("start"),
-                 (F.col("line") + 1).alias("stop"), F.xxhash64(F.collect_list("hash").over(before)).alias("stretch"),
-                 F.first("lowest").over(before).alias("lowest"))).alias("both"))
-    return both.select("doc", F.inline(F.array_distinct("both"))).where(F.col("n") >= run_words).select(
-        "doc", "start", "stop", "begun", (F.col("begun") + F.col("n")).alias("ended"), "stretch", F.col("lowest.line").alias("at"), "lowest.block")
-
-
-def repeated_runs(stretches: DataFrame) -> DataFrame:
-    """``doc``, ``start`` and ``stop`` (exclusive) of separate runs of lines that stand earlier elsewhere."""
+    around = run_words // 6
+    return around, max(0, (run_words - 1) // 2 - around)
+
+
+def anchor_prints(text: Column, run_words: int = RUN_WORDS) -> Column:
+    """``at`` and ``print`` of the anchors of a text: the word's number and the hash of the words around it."""
+    around, empty = _reach(run_words)
+
+    def anchors(hashes: Column) -> Column:
+        rare = F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: F.get(hashes, i) % RARITY == 0)
+        return _bound(F.concat(F.array(F.lit(-1)), rare, F.array(F.size(hashes))), lambda ends: F.concat(
+            rare_only(ends), F.flatten(F.transform(ends, lambda stop, i: between(F.get(ends, i - 1), stop)))))
+
+    def rare_only(ends: Column) -> Column:
+        return F.slice(ends, F.lit(2), F.size(ends) - 2)
+
+    def between(start: Column, stop: Column) -> Column:
+        return F.when(stop - start > 2 * empty + 1, F.sequence(start + empty + 1, stop - empty - 1)).otherwise(
+            F.array().cast("array<int>"))
+
+    def prints(hashes: Column) -> Column:
+        inside = F.filter(anchors(hashes), lambda p: (p >= around) & (p + around < F.size(hashes)))
+        return F.transform(inside, lambda p: F.struct(p.alias("at"), F.xxhash64(
+            F.slice(hashes, p - around + 1, 2 * around + 1)).alias("print")))
+
+    return _bound(_word_hashes(text), lambda hashes: F.when(F.size(hashes) >= run_words, prints(hashes)))
+
+
+def stretches_around(text: Column, anchors: Column, run_words: int = RUN_WORDS) -> Column:
+    """``start`` and ``stretch``, the hash, of all ``run_words`` words in a row that hold an anchor's fingerprint."""
+    around, _ = _reach(run_words)
+
+    def stretches(hashes: Column) -> Column:
+        starts = F.array_distinct(F.flatten(F.transform(anchors, lambda p: F.sequence(
+            F.greatest(p + around + 1 - run_words, F.lit(0)),
+            F.least(p - around, F.size(hashes) - run_words)))))
+        return F.transform(starts, lambda i: F.struct(i.alias("start"), F.xxhash64(
+            F.slice(hashes, i + 1, run_words)).alias("stretch")))
+
+    return _bound(_word_hashes(text), stretches)
+
+
+def repeated_runs(docs: DataFrame, key: str, text: str, run_words: int = RUN_WORDS) -> DataFrame:
+    """``doc`` and ``runs``: in order, the first word and the one after the last of runs that stand earlier elsewhere.
+
+    Rows whose key is null or not unique have none, and are not compared with.
+    """
+    spark = docs.sparkSession
+    folder = new_output_dir(spark, "repeated-runs")
+    rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("doc is not null")
+    repeated = rows.groupBy("doc").agg(F.count("*").alias("n")).where("n > 1")
+    # written once: they are read twice
+    rows.select("doc", F.inline(anchor_prints(F.col("text"), run_words))).join(
+        repeated, "doc", "left_anti").write.parquet(f"{folder}/anchors")
+    anchors = spark.read.parquet(f"{folder}/anchors")
     place = F.struct("doc", "at")
-    shared = stretches.groupBy("block").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    around = stretches.join(shared, "block", "left_semi")
-    firsts = around.groupBy("stretch").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"))
-    runs = around.join(firsts.where("n > 1"), "stretch").where(F.struct("doc", "start") != F.col("first"))
-    # runs that overlap, touch or have only blank lines between them become one
-    earlier = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    fresh = F.coalesce(F.col("begun") > F.max("ended").over(earlier), F.lit(True)).cast("int")
-    island = F.sum("fresh").over(Window.partitionBy("doc").orderBy("start"))
-    return runs.select("doc", "start", "stop", "begun", "ended").withColumn("fresh", fresh).withColumn("island", island).groupBy(
-        "doc", "island").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("island")
+    shared = anchors.groupBy("print").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    # written, so that the join can divide a fingerprint that stands in very many places
+    shared.select("print").write.parquet(f"{folder}/shared")
+    around = anchors.join(spark.read.parquet(f"{folder}/shared"), "print", "left_semi").groupBy("doc").agg(F.collect_list("at").alias("anchors"))
+    rows.join(around, "doc").select("doc", F.inline(stretches_around(
+        F.col("text"), F.col("anchors"), run_words))).write.parquet(f"{folder}/stretches")
+    stretches = spark.read.parquet(f"{folder}/stretches")
+    firsts = stretches.groupBy("stretch").agg(
+        F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = stretches.join(firsts, "stretch").where(F.struct("doc", "start") != F.col("first"))
+    # stretches that overlap or touch become one run
+    before = Window.partitionBy("doc").orderBy("start")
+    fresh = F.coalesce(F.col("start") > F.lag("start").over(before) + run_words, F.lit(True)).cast("int")
+    runs = later.select("doc", "start", fresh.alias("fresh")).withColumn("run", F.sum("fresh").over(before)).groupBy(
+        "doc", "run").agg(F.min("start").alias("start"), (F.max("start") + run_words).alias("stop"))
+    return runs.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("runs"))
+
+
+def _without_runs(text: Column, runs: Column) -> Column:
+    """``text`` without the runs, and ``n_lines``, the number of lines that are gone as a whole.
+
+    Lines that keep a word stay apart, and the white space of kept words stays.
+    """
+    def joined(words: Column, start: Column, stop: Column) -> Column:
+        return F.array_join(F.slice(words, start + 1, F.greatest(stop - start, F.lit(0))), "")
+
+    def gap(words: Column, run: Column) -> Column:
+        """What stays between the words before and after a run, and the lines that go."""
+        before = F.regexp_extract(F.get(words, run["start"]), r"^\s*", 0)
+        behind = F.coalesce(F.get(words, run["stop"]), F.lit(""))
+        after = F.regexp_extract(behind, r"^\s*", 0)
+        within = F.length(F.regexp_replace(joined(words, run["start"], run["stop"]), r"^\s+|[^\n]+", ""))
+        opens = (run["start"] == 0) | before.contains("\n")
+        closes = (behind == after) | after.contains("\n")
+        # of two line ends, the one that belongs to the run goes
+        outer = F.concat_ws("\n", F.when(before.contains("\n"), F.regexp_replace(before, r"\n[^\n]*\z", "")),
+                            F.when(after.contains("\n"), F.regexp_replace(after, r"^[^\n]*\n", "")))
+        left = F.when(opens & closes, outer).when(opens, before).when(closes, after).when(
+            within > 0, F.lit("\n")).otherwise(after)
+        return F.struct(left.alias("text"), F.greatest(
+            within - 1 + opens.cast("int") + closes.cast("int"), F.lit(0)).alias("n_lines"))
+
+    def cut(words: Column) -> Column:
+        first = joined(words, F.lit(0), F.get(runs, F.lit(0))["start"])
+        return _bound(F.transform(runs, lambda run: gap(words, run)), lambda gaps: F.struct(
+            F.concat(first, F.array_join(F.transform(runs, lambda run, i: F.concat(
+                F.get(gaps, i)["text"], F.regexp_replace(joined(words, run["stop"], F.coalesce(
+                    F.get(runs, i + 1)["start"], F.size(words))), r"^\s+", ""))), "")).alias("text"),
+            F.aggregate(gaps, F.lit(0), lambda n, g: n + g["n_lines"]).alias("n_lines")))
+
+    # each word with the white space before it; what follows the last word is a piece of its own
+    return _bound(F.split(text, r"(?<=\S)(?=\s)"), cut)
 
 
 def drop_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text",
                        run_words: int = RUN_WORDS) -> DataFrame:
-    """``docs`` without later copies of runs of ``run_words`` or more words in whole lines.
+    """``docs`` without later copies of runs of ``run_words`` or more words, wherever in a line they begin or end.
 
-    All columns and rows stay; ``n_lines_removed`` is added, and replaces a
-    column of that name. The copy in the smallest key stays, and within a
-    document the first. A text that is all copies becomes empty; a null text
-    stays null. Keys should be unique: rows with equal or null keys keep their text.
+    All columns and rows stay; ``n_lines_removed``, the number of lines deleted
+    as a whole, is added, and replaces a column of that name. The copy in the
+    smallest key stays, and within a document the first. A text that is all
+    copies becomes empty; a null text stays null. Keys should be unique: rows
+    with equal or null keys keep their text.
     """
-    # written once: they are read three times
-    folder = new_output_dir(docs.sparkSession, "line-stretches")
-    fingerprinted_stretches(docs, key, text, run_words).write.parquet(folder)
-    runs = repeated_runs(docs.sparkSession.read.parquet(folder)).groupBy("doc").agg(
-        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_runs"))
-    rows = docs.drop("n_lines_removed").join(runs, F.col(key) == F.col("doc"), "left").drop("doc")
-    lines = F.split(text, "\n")
-    # the lines before each run, then those after the last
-    kept = F.concat(
-        F.flatten(F.transform("_runs", lambda run, i: _between(
-            lines, F.coalesce(F.get("_runs", i - 1)["stop"], F.lit(0)), run["start"]))),
-        _between(lines, F.element_at("_runs", -1)["stop"], F.size(lines)))
-    removed = F.aggregate("_runs", F.lit(0), lambda total, run: total + run["stop"] - run["start"])
-    return rows.withColumn("n_lines_removed", F.coalesce(removed, F.lit(0))).withColumn(
-        text, F.when(F.col("_runs").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))).drop("_runs")
-
-
-def _between(lines: Column, start: Column, stop: Column) -> Column:
-    return F.slice(lines, start + 1, F.greatest(stop - start, F.lit(0)))
+    runs = repeated_runs(docs, key, text, run_words).select(F.col("doc").alias("_doc"), F.col("runs").alias("_runs"))
+    rows = docs.drop("n_lines_removed").join(runs, F.col(key) == F.col("_doc"), "left").drop("_doc")
+    cut = rows.withColumn("_cut", F.when(F.col("_runs").isNotNull(), _without_runs(F.col(text), F.col("_runs"))))
+    return cut.withColumn("n_lines_removed", F.coalesce("_cut.n_lines", F.lit(0))).withColumn(
+        text, F.when(F.col("_cut").isNull(), F.col(text)).otherwise(F.col("_cut.text"))).drop("_runs", "_cut")
 
 
 def documents_without_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:

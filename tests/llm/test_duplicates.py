@@ -112,6 +112,43 @@ def test_runs_are_deleted_to_their_last_line(spark):
     assert any(want[doc] != text for doc, text in enumerate(texts))
 
 
+def test_runs_inside_lines_are_deleted(spark):
+    """Random words in random lines, against a search through all stretches of words."""
+    draw = random.Random(5)
+    passages = [[f"{name}{i}" for i in range(n)] for name, n in (("a", 50), ("b", 49), ("c", 75), ("d", 120))]
+    passages += [["x"] * 70, ["y", "z"] * 40]
+    texts = []
+    for _ in range(80):
+        words = []
+        for _ in range(draw.randint(0, 4)):
+            words += [f"own{draw.random()}" for _ in range(draw.randint(0, 30))]
+            passage = draw.choice(passages)
+            start = draw.randint(0, 20)
+            words += passage[start:] if draw.random() < 0.5 else passage
+        texts.append("".join(w + draw.choice([" ", " ", " ", "\n", "  "]) for w in words))
+    seen, want = set(), {}
+    for doc, text in enumerate(texts):
+        words, gone = text.split(), set()
+        for i in range(len(words) - line_dedup.RUN_WORDS + 1):
+            stretch = tuple(words[i:i + line_dedup.RUN_WORDS])
+            if stretch in seen:
+                gone.update(range(i, i + line_dedup.RUN_WORDS))
+            seen.add(stretch)
+        want[doc] = [w for i, w in enumerate(words) if i not in gone]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text.split() for r in line_dedup.drop_repeated_runs(docs).collect()} == want
+
+
+def test_lines_around_a_deleted_run_stay_apart(spark):
+    run = [f"p{i}" for i in range(60)]
+    one, two = " ".join(run), " ".join(run[:30]) + "\n" + " ".join(run[30:])
+    rows = [(0, one, one, 0), (1, f"a {one} b", "a b", 0), (2, f"c\n{one} d", "c\nd", 0), (3, f"e {one}\nf", "e\nf", 0),
+            (4, f"g {two} h", "g\nh", 0), (5, f"i\n\n{two}\n j", "i\n\n j", 2), (6, f"{one} k", "k", 0), (7, f"l {two}", "l", 1)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    out = {r.doc_id: (r.text, r.n_lines_removed) for r in line_dedup.drop_repeated_runs(docs).collect()}
+    assert out == {i: (text, n) for i, _, text, n in rows}
+
+
 def test_edit_fingerprints_follow_edits(spark):
     draw = random.Random(1)
     text = "".join(draw.choice("abcdefgh ij\n") for _ in range(4000))
