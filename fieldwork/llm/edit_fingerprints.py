@@ -21,7 +21,8 @@ from fieldwork.llm.components import connected_components
 from fieldwork.runtime import new_output_dir
 
 BITS = 1024
-BAND_BITS = 40
+# texts as like as MIN_LIKENESS share a band with a chance of 99.8 %
+BAND_BITS = 20
 BANDS = 48
 MIN_LIKENESS = 0.8
 SEED = 7
@@ -129,9 +130,10 @@ def near_duplicate_groups(prints: DataFrame, key: str = "doc_id", fingerprint: s
     """``key`` and ``group_id``, the smallest key of the documents with like fingerprints.
 
     Distinct fingerprints meet in bands of sampled bits. Within a band each is
-    compared with the first; those unlike it are compared among themselves in
-    the next turn, until none is left, so every band is used up without all
-    pairs being made. Texts linked by a chain of likeness share a group.
+    compared with the first; those unlike it are compared with those like it,
+    and among themselves in the next turn, until none is left. Only pairs that
+    are both like the first are not made: they are linked by it. Texts linked
+    by a chain of likeness share a group.
     """
     spark = prints.sparkSession
     folder = new_output_dir(spark, "edit-groups")
@@ -152,6 +154,11 @@ def near_duplicate_groups(prints: DataFrame, key: str = "doc_id", fingerprint: s
         compared = spark.read.parquet(f"{folder}/{turn}")
         found = compared.where("like").select(F.col("node").alias("a"), F.col("leader").alias("b"))
         links = found if links is None else links.union(found)
+        like = compared.where("like").select("band", F.col("node").alias("b"), F.col("print").alias("like_print"))
+        compared.where("not like").join(like, "band").where(
+            likeness(F.col("print"), F.col("like_print")) >= min_likeness).select(
+            F.col("node").alias("a"), "b").write.parquet(f"{folder}/{turn}-across")
+        links = links.union(spark.read.parquet(f"{folder}/{turn}-across"))
         waiting = compared.where("not like").select("node", "print", "band")
         turn += 1
         if waiting.isEmpty():

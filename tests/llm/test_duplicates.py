@@ -165,3 +165,18 @@ def test_edit_fingerprints_follow_edits(spark):
     assert like[1] == 1 and like[2] > 0.8 and like[3] < 0.3
     groups = {r.doc_id: r.group_id for r in edit_fingerprints.near_duplicate_groups(prints).collect()}
     assert groups == {1: 1, 2: 1, 3: 3, 4: 1, 5: 5, 6: 5, 7: 7}
+
+
+def test_chains_of_barely_like_fingerprints_are_grouped(spark):
+    """Each second text is 0.8 like the first, and each third 0.8 like the second but not like the first."""
+    draw, rows = random.Random(2), []
+    for chain in range(200):
+        value, flipped = draw.getrandbits(edit_fingerprints.BITS), draw.sample(range(edit_fingerprints.BITS), 204)
+        for n, bits in enumerate([[], flipped[:102], flipped[102:]]):
+            for bit in bits:
+                value ^= 1 << bit
+            rows.append((3 * chain + n, f"{value:0{edit_fingerprints.BITS // 4}x}"))
+    prints = spark.createDataFrame(rows, "doc_id long, fingerprint string")
+    groups = {r.doc_id: r.group_id for r in edit_fingerprints.near_duplicate_groups(prints).collect()}
+    whole = sum(groups[i] == groups[i + 1] == groups[i + 2] == i for i in range(0, 600, 3))
+    assert whole >= 196  # a chain has two links, each found with a chance of 99.8 %
