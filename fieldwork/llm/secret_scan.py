@@ -22,6 +22,11 @@ CHARACTER_CLASSES = (
     ("entropy_hex", "0123456789abcdefABCDEF", r"(?<![A-Za-z0-9+/_-])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{20,}(?![A-Za-z0-9+/_-])", 3.0),
     ("entropy_base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-",
      r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_-]{20,}", 3.7),
+    # keys of one letter case, also behind a prefix; hexadecimal ones are above. 99 of 100 random keys reach the bounds
+    ("entropy_lower", "abcdefghijklmnopqrstuvwxyz0123456789",
+     r"(?<![A-Za-z0-9])(?=[a-f0-9]*[g-z])(?=[a-z]*[0-9])[a-z0-9]{20,}(?![A-Za-z0-9])", 3.3),
+    ("entropy_upper", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+     r"(?<![A-Za-z0-9])(?=[A-F0-9]*[G-Z])(?=[A-Z]*[0-9])[A-Z0-9]{20,}(?![A-Za-z0-9])", 3.2),
 )
 # candidates that only look random: placeholders, paths and dates
 ALLOWED = r"(?i)example|sample|dummy|placeholder|your|xxxx|(/[a-z_-]+){3}|(19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]"

@@ -57,6 +57,9 @@ def test_secrets_are_found_and_masked(spark):
         (2, f"see {token}.", "entropy_base64:4:24", "see [SECRET]."),
         (3, "an_example_Key1_for_documentation ordinarywordsthatarelong", "", None),
         (4, None, "", None), (5, "", "", None), (6, "token:token:abcdefgh", "", None),
+        (7, "a 3ax6xnjp29jd6fds4gc373sgvjxteol0 b", "entropy_lower:2:34", "a [SECRET] b"),
+        (8, "K5QW7ZTN2LX4VBM3RJ6HYPC2DSGE4UFA", "entropy_upper:0:32", "[SECRET]"),
+        (9, "aaaaaaaaaabbbbbbbbbbzz1 ABABABABABABABABABABZ1", "", None),
     ]
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id int, text string")
     found = {r.doc_id: {f"{s.kind}:{s.start}:{s.stop}" for s in r.secrets} for r in secret_scan.find_secrets(docs).collect()}
