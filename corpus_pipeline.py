@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.llm.line_dedup import drop_repeated_runs
@@ -34,9 +34,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Of equal ids the smallest hash of the text decides, then that of the whole
+    row. Documents without an id come after all others.
+    """
+    rows = docs.withColumn("_row", F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash")))
+    firsts = near_duplicate_groups(rows, "_row").where("_row = component_id").select("_row")
+    copies = Window.partitionBy("_row").orderBy(F.xxhash64(*docs.columns))
+    return rows.join(firsts, "_row", "left_semi").withColumn("_copy", F.row_number().over(copies)).where(
+        "_copy = 1").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

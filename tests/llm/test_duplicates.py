@@ -6,6 +6,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fieldwork.llm import edit_fingerprints, line_dedup, simhash
 from fieldwork.llm.components import connected_components
 
@@ -60,6 +61,15 @@ def test_simhash_bits_and_odd_rows(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_is_kept(spark):
+    draw = random.Random(4)
+    one, two, three, four = (" ".join(f"w{draw.random()}" for _ in range(40)) for _ in range(4))
+    rows = [(2, one), (1, one), (None, one), (3, two), (3, two), (None, three), (None, three), (5, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, one), (3, two), (0, three), (5, four)])
+
+
 def test_later_copies_of_long_runs_are_deleted(spark):
     line = lambda name, words: " ".join(f"{name}{i}" for i in range(words))
     passage = [line("p", 30), "", line("q", 25)]
