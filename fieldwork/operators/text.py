@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldwork.functions.markup import strip_markup
 from fieldwork.runtime import broadcast_if_small, cut_lineage
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
@@ -29,36 +30,6 @@ def non_blank(pages: DataFrame, text: str = "text") -> DataFrame:
     return pages.where(~F.col(text).rlike(f"^{WHITE_SPACE}*$"))
 
 
-def _until_stable(text: Column, pattern: str, replacement: str) -> Column:
-    """Replace innermost matches, then those around them, as often as the text has closing brackets at most."""
-    turns = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"\}\}|\]\]")))
-    return F.aggregate(turns, text, lambda t, _: F.when(
-        t.rlike(pattern), F.regexp_replace(t, pattern, replacement)).otherwise(t))
-
-
-def strip_markup(text: Column) -> Column:
-    """Plain text from wiki markup.
-
-    Removes comments, reference notes, templates at any depth, tables, tags,
-    and links to files and categories with their captions; keeps link labels
-    (``[[target|label]]`` gives ``label``), drops bold/italic quotes and
-    heading marks.
-    """
-    t = F.regexp_replace(text, r"(?s)<!--.*?-->", " ")
-    t = F.regexp_replace(t, r"<ref\b[^<>]*/>", " ")
-    t = F.regexp_replace(t, r"(?s)<ref\b[^<>]*>.*?</ref>", " ")
-    t = _until_stable(t, r"\{\{(?:[^{}]|\{(?!\{)|\}(?!\}))*+\}\}", " ")
-    t = F.regexp_replace(t, r"(?s)\{\|.*?\|\}", " ")
-    # ordinary links first, so that a caption holds none when its file link goes
-    t = F.regexp_replace(t, r"\[\[(?!(?i:file|image|category):)(?:[^\[\]|]*\|)?([^\[\]]*)\]\]", "$1")
-    t = _until_stable(t, r"\[\[(?i:file|image|category):[^\[\]]*\]\]", " ")
-    t = F.regexp_replace(t, r"\[https?://[^\s\]]*\s?([^\]]*)\]", "$1")
-    t = F.regexp_replace(t, r"</?[A-Za-z][^<>]*>", " ")
-    t = F.regexp_replace(t, r"'{2,}", "")
-    t = F.regexp_replace(t, r"(?m)^=+\s*(.*?)\s*=+\s*$", "$1")
-    return F.trim(t)
-
-
 def extract_page_text(pages: DataFrame) -> DataFrame:
     """``(offset, page_id, title, text)`` with markup removed; pages left empty are dropped."""
     return non_blank(pages.select(

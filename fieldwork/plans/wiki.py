@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.operators import text as T
+from fieldwork.operators.concepts import leading_columns, strongest_concepts
 from fieldwork.runtime import new_output_dir
 from fieldwork.sources.lines import read_table
 from fieldwork.streaming.sinks import read_if_exists
@@ -128,12 +129,17 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.sentence_tokens(extract_page_text(spark, data_dir))
 
 
-def _plain_terms(spark: SparkSession, data_dir: str, parsed: DataFrame | None = None) -> DataFrame:
-    pages = parsed if parsed is not None else typed_pages(_records(spark, data_dir))
-    docs = T.extract_page_text(pages)
-    tokens = T.sentence_tokens(docs)
-    lemmas = T.lemmatize(tokens, _lexicon(spark, data_dir))
-    return T.filter_terms(lemmas, _stopwords(spark, data_dir))
+def _plain_pages(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Plain text of all well-formed records, written once; the others go to ``out_dir``'s quarantine."""
+    parsed = parse_pages(_records(spark, data_dir))
+    malformed_pages(parsed).write.parquet(f"{out_dir}/quarantine")
+    T.extract_page_text(parsed.where(F.col("reason").isNull())).write.parquet(f"{out_dir}/plain_text")
+    return spark.read.parquet(f"{out_dir}/plain_text")
+
+
+def _term_counts(spark: SparkSession, data_dir: str, pages: DataFrame) -> DataFrame:
+    lemmas = T.lemmatize(T.sentence_tokens(pages), _lexicon(spark, data_dir))
+    return T.term_frequencies(T.filter_terms(lemmas, _stopwords(spark, data_dir)))
 
 
 def wiki_term_frequency_job(spark: SparkSession, data_dir: str,
@@ -142,27 +148,35 @@ def wiki_term_frequency_job(spark: SparkSession, data_dir: str,
 
     Malformed records are quarantined. Returns ``(offset, page_id, title, term, n)``.
     """
-    out_dir = out_dir or new_output_dir(spark, "wiki_term_frequency_job")
-    parsed = parse_pages(_records(spark, data_dir))
-    malformed_pages(parsed).write.parquet(f"{out_dir}/quarantine")
-    pages = parsed.where(F.col("reason").isNull())
-    tf = T.term_frequencies(_plain_terms(spark, data_dir, pages))
-    return tf.join(pages.select("offset", "page_id", "title"), "offset").select(
+    pages = _plain_pages(spark, data_dir, out_dir or new_output_dir(spark, "wiki_term_frequency_job"))
+    return _term_counts(spark, data_dir, pages).join(pages.select("offset", "page_id", "title"), "offset").select(
         "offset", "page_id", "title", "term", "n")
 
 
 def wiki_tfidf_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole text job: TF-IDF weight per page record and term, written as a table."""
     out_dir = out_dir or new_output_dir(spark, "wiki_tfidf_job")
-    parsed = parse_pages(_records(spark, data_dir))
-    malformed_pages(parsed).write.parquet(f"{out_dir}/quarantine")
-    pages = parsed.where(F.col("reason").isNull())
-    n_docs = T.extract_page_text(pages).count()
-    weights = T.tf_idf(T.term_frequencies(_plain_terms(spark, data_dir, pages)), n_docs)
-    weights.write.parquet(f"{out_dir}/tf_idf")
+    pages = _plain_pages(spark, data_dir, out_dir)
+    T.tf_idf(_term_counts(spark, data_dir, pages), pages.count()).write.parquet(f"{out_dir}/tf_idf")
     return spark.read.parquet(f"{out_dir}/tf_idf")
 
 
+def wiki_concepts_job(spark: SparkSession, data_dir: str, concepts: int = 20, terms: int = 10,
+                      out_dir: str | None = None) -> DataFrame:
+    """Latent semantic analysis: the strongest concepts of the dump, each with its leading terms.
+
+    Concepts are the right singular vectors of the TF-IDF matrix of all pages
+    that are not redirects, numbered from 0, strongest first. Malformed records
+    are quarantined.
+    """
+    pages = _plain_pages(spark, data_dir, out_dir or new_output_dir(spark, "wiki_concepts_job"))
+    pages = pages.where(~F.lower(F.substring("text", 1, 9)).startswith("#redirect"))
+    weights = T.tf_idf(_term_counts(spark, data_dir, pages), pages.count())
+    found = strongest_concepts(weights.select(
+        F.col("offset").alias("row"), F.col("term").alias("column"), F.col("weight").alias("value")), concepts)
+    return leading_columns(*found, terms).withColumnRenamed("column", "term")
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statement over the raw table (registered as a view under its name).
 

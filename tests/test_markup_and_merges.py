@@ -1,13 +1,15 @@
 """Markup removal on made-up pages, far outliers in mixtures, and repeated merges of the page table."""
 
 import os
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fieldwork.operators import mixture as M
-from fieldwork.operators.text import extract_page_text, strip_markup
+from fieldwork.functions.markup import plain_text, strip_markup
+from fieldwork.operators.text import extract_page_text
 from fieldwork.plans import wiki
 
 
@@ -18,12 +20,24 @@ from fieldwork.plans import wiki
     ("see [[page|the label]], [[page]]", "see the label, page"),
     ("'''bold''' 1 < 2 and 3 > 2", "bold 1 < 2 and 3 > 2"),
     ("open {{never closed", "open {{never closed"),
+    ("open [[never|closed [[page|label]] {{x}}", "open [[never|closed label"),
+    ("[[a|[[b|c]] d]] }} ]] {| x |} [https://a.b web] == h ==", "c d }} ]] web == h =="),
+    ("== head ==\ntext", "head text"),
 ])
 def test_markup(spark, markup, plain):
     out = spark.createDataFrame([(markup,)], "t string").select(strip_markup(F.col("t"))).first()[0]
     assert " ".join(out.split()) == plain
 
 
+@pytest.mark.parametrize("part", ["see [[page|label]] {{a|{{b}}}} [[File:x|[[y]]]] ", "[[a|", "{{", "[http://a ", "<!-- ", "<ref ",
+                                  "{|", "=", "]]", "[[x]]"])
+def test_long_pages_take_time_in_proportion(part):
+    """A million characters take well under a second; with the square of the length it would be minutes."""
+    begin = time.perf_counter()
+    plain_text(part * (1_000_000 // len(part)))
+    assert time.perf_counter() - begin < 10
+
+
 def test_redirects_stay_and_empty_pages_go(spark):
     pages = spark.createDataFrame([(1, 1, "a", "#REDIRECT [[b]]"), (2, 2, "b", "{{only|markup}}")],
                                   "offset long, page_id long, title string, text string")

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from fieldwork.functions.markup import strip_markup
 from fieldwork.operators import text as T
 
 
@@ -50,7 +51,7 @@ def test_strip_markup_and_sentences(spark):
 
     text = "== Head ==\n'''Bold''' [[Target|label]] and {{tpl|{{inner}}}} x<ref>note</ref>. Next one!"
     df = spark.createDataFrame([(1, text)], "offset long, text string")
-    plain = df.select(T.strip_markup(F.col("text")).alias("t")).first().t
+    plain = df.select(strip_markup(F.col("text")).alias("t")).first().t
     assert "label" in plain and "Target" not in plain and "{{" not in plain and "note" not in plain
     assert "'''" not in plain and "==" not in plain
     toks = T.sentence_tokens(spark.createDataFrame([(1, plain)], "offset long, text string"))
