@@ -12,6 +12,7 @@ import itertools
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -19,9 +20,11 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldwork.runtime import new_output_dir
+
 VECTOR = "vec"
 COVER_CLASSES = 7
 # memory for split statistics per pass: more nodes are split per pass over
@@ -179,42 +182,67 @@ def grid(impurities: Sequence[str], depths: Sequence[int], bins: Sequence[int]):
     return list(itertools.product(impurities, depths, bins))
 
 
-def _tagged(scored: DataFrame, impurity: str, depth: int, bins: int) -> DataFrame:
-    return scored.select(
-        F.lit(impurity).alias("impurity"), F.lit(depth).alias("max_depth"),
-        F.lit(bins).alias("max_bins"), *scored.columns,
-    )
-
-
-def grid_scores(train: DataFrame, evaluate: Mapping[str, DataFrame], points, seed: int = 42,
-                parallelism: int = 4):
-    """Fit one tree per grid point on ``train``; accuracy on every named set.
+def leaf_predictions(model: DecisionTreeClassificationModel, depths: Sequence[int], folder: str) -> pa.Table:
+    """What the tree would predict in each leaf if it had been grown to each of ``depths`` only.
 
-    Up to ``parallelism`` fits run at once (each is a series of Spark jobs
-    that share the cluster). All scored sets of all points are then unioned
-    and counted in one aggregate, so the evaluation is one job however large
-    the grid. Returns rows of ``impurity, max_depth, max_bins, set, rows,
-    accuracy`` and the models.
+    Trees grow level by level, so a shallower tree is the top of a deeper one,
+    and its leaves predict what the nodes there hold. The nodes are read from
+    the model, which is saved to ``folder``; a tree is small enough for the
+    driver, which grew it. Returns leaf (numbered from the left), depth and prediction.
     """
-    def fit(point):
-        impurity, depth, bins = point
-        return point, train_tree(train, impurity, depth, bins, seed)
+    model.write().save(folder)
+    stored = SparkSession.active().read.parquet(f"{folder}/data").select("id", "prediction", "leftChild", "rightChild")
+    nodes = {n.id: n for n in stored.collect()}
+    rows, leaf = [], 0
+    # nodes still to visit, leftmost last, each with the predictions on its way
+    ahead = [(nodes[0], ())]
+    while ahead:
+        node, above = ahead.pop()
+        way = (*above, node.prediction)
+        if node.leftChild < 0:
+            rows += [(leaf, depth, way[min(depth, len(way) - 1)]) for depth in depths]
+            leaf += 1
+        else:
+            ahead += (nodes[node.rightChild], way), (nodes[node.leftChild], way)
+    leaves, at, predictions = zip(*rows)
+    return pa.table({"leaf": leaves, "max_depth": pa.array(at, pa.int32()), "prediction": predictions})
+
+
+def grid_scores(examples: DataFrame, sets: Sequence[str], points: Sequence[tuple[str, int, int]], seed: int = 42,
+                parallelism: int = 4) -> DataFrame:
+    """Accuracy of one tree per grid point, fitted on split ``train``, on each of the splits ``sets``.
+
+    Only the deepest tree of each impurity and number of bins is fitted, up to
+    ``parallelism`` at once; the others are its tops. One scan finds every
+    row's leaf in all trees, and rows are counted per leaf before they are
+    judged. Returns ``impurity, max_depth, max_bins, set, rows, accuracy``.
+    """
+    spark = examples.sparkSession
+    folder = new_output_dir(spark, "tree-grid")
+    depths: dict[tuple[str, int], list[int]] = {}
+    for impurity, depth, bins in points:
+        depths.setdefault((impurity, bins), []).append(depth)
+    train = examples.where(F.col("split") == "train")
+
+    def fit(tree: tuple[str, int]) -> DecisionTreeClassificationModel:
+        return train_tree(train, tree[0], max(depths[tree]), tree[1], seed)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        models = dict(pool.map(fit, points))
-    scored = []
-    for (impurity, depth, bins), model in models.items():
-        for name, df in evaluate.items():
-            s = predict(model, df, keep=("label",)).withColumn("set", F.lit(name))
-            scored.append(_tagged(s, impurity, depth, bins))
-    union = scored[0]
-    for s in scored[1:]:
-        union = union.unionByName(s)
-    hit = (F.col("label") == F.col("prediction")).cast("long")
-    result = union.groupBy("impurity", "max_depth", "max_bins", "set").agg(
-        F.count(F.lit(1)).alias("rows"), (F.sum(hit) / F.count(F.lit(1))).alias("accuracy")
-    )
-    return result, models
+        models = list(pool.map(fit, depths))
+    scored, tables = examples.where(F.col("split").isin(*sets)), []
+    for i, (model, ((impurity, bins), grown)) in enumerate(zip(models, depths.items())):
+        found = leaf_predictions(model, grown, f"{folder}/{i}")
+        tables.append(found.append_column("tree", pa.array([i] * len(found), pa.int32())).append_column(
+            "impurity", pa.array([impurity] * len(found))).append_column("max_bins", pa.array([bins] * len(found), pa.int32())))
+        scored = model.setLeafCol(f"leaf{i}").setPredictionCol("").setRawPredictionCol("").setProbabilityCol(
+            "").transform(scored)
+    leaves = F.array(*(F.col(f"leaf{i}").cast("long") for i in range(len(models))))
+    counts = scored.select(F.col("split").alias("set"), "label", F.posexplode(leaves).alias("tree", "leaf")).groupBy(
+        "set", "label", "tree", "leaf").agg(F.count(F.lit(1)).alias("n"))
+    judged = counts.join(spark.createDataFrame(pa.concat_tables(tables)), ["tree", "leaf"])
+    hits = F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0))
+    return judged.groupBy("impurity", "max_depth", "max_bins", "set").agg(
+        F.sum("n").alias("rows"), (hits / F.sum("n")).alias("accuracy"))
 
 
 def rank_results(results: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:

@@ -47,12 +47,6 @@ def collapse_one_hot(cover: DataFrame, values: str = "values") -> DataFrame:
     )
 
 
-def has_missing_category(features: str = "features") -> Column:
-    """True for collapsed rows whose wilderness or soil block had no hot bit."""
-    f = F.col(features)
-    return (f[10] < 0) | (f[11] < 0)
-
-
 def numeric_features_with_label(connections: DataFrame) -> DataFrame:
     """Connection rows as ``(line_id, label, features)``; symbolic fields dropped."""
     return connections.select("line_id", "label", "features")

@@ -9,7 +9,8 @@ from fieldwork.functions.numeric import euclidean_distance as vector_distance
 from fieldwork.operators import features as FT
 from fieldwork.operators import kmeans as K
 from fieldwork.operators.sampling import bernoulli_sample as sample_rows
-from fieldwork.runtime import BROADCAST_ROW_LIMIT, cut_lineage, new_output_dir
+from fieldwork.operators.ordering import number_rows
+from fieldwork.runtime import cut_lineage, new_output_dir
 from fieldwork.sources.lines import (
     CONNECTION_LINE,
     connection_records,
@@ -94,20 +95,13 @@ def bernoulli_sample(spark: SparkSession, data_dir: str, fraction: float = 0.05,
 # ------------------------------------------------------------ per-label centroids
 
 
-def label_centroids(z: DataFrame) -> list[tuple[int, list[float]]]:
-    """Mean z per label (exact text); labels ascending numbered 0, 1, 2, ...
-
-    Means are aggregated per (label, position); the result has labels x 38
-    cells and is checked against the broadcast limit before it is collected.
-    """
+def label_centroids(z: DataFrame) -> DataFrame:
+    """``cluster, center``: mean z per label (exact text), labels ascending numbered 0, 1, 2, ..."""
     cells = z.select("label", F.posexplode("z").alias("position", "x"))
     means = cells.groupBy("label", "position").agg(F.avg("x").alias("mean"))
-    if means.count() > BROADCAST_ROW_LIMIT:
-        raise ValueError("too many labels for a centroid table")
-    table: dict[str, list[float]] = {}
-    for r in means.collect():
-        table.setdefault(r["label"], [0.0] * WIDTH)[r["position"]] = float(r["mean"])
-    return [(i, table[label]) for i, label in enumerate(sorted(table))]
+    centers = means.groupBy("label").agg(F.transform(
+        F.sort_array(F.collect_list(F.struct("position", "mean"))), lambda c: c["mean"]).alias("center"))
+    return number_rows(centers, [F.col("label")]).select(F.col("place").cast("int").alias("cluster"), "center")
 
 
 def _label_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,30 +200,30 @@ def write_cluster_sample(spark: SparkSession, data_dir: str, fraction: float = 0
     return out
 
 
+def _parsed_once(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """line_id and features of the well-formed lines, parsed in one pass; the others go to ``out_dir``'s quarantine."""
+    parsed = parse_connection(distinct_lines(_lines(spark, data_dir)))
+    stored = cut_lineage(parsed.select("line_id", "features", "reason", F.when(
+        F.col("reason").isNotNull(), F.col("line")).alias("line")))
+    malformed(stored, "connection_lines").write.parquet(f"{out_dir}/quarantine")
+    return stored.where(F.col("reason").isNull()).select("line_id", "features")
+
+
 def connection_kmeans_job(spark: SparkSession, data_dir: str, ks=None, seed: int = SEED,
                           out_dir: str | None = None) -> DataFrame:
     """Quarantine, standardise (writing the statistics), score k = 60..120 by 10."""
     out_dir = out_dir or new_output_dir(spark, "connection_kmeans_job")
-    parsed = parse_connection(distinct_lines(_lines(spark, data_dir)))
-    malformed(parsed, "connection_lines").write.parquet(f"{out_dir}/quarantine")
-    good = parsed.where(F.col("reason").isNull())
-    z, moments = FT.standardize(good, WIDTH)
+    z, moments = FT.standardize(_parsed_once(spark, data_dir, out_dir), WIDTH)
     spark.createDataFrame(moments).select("position", "mean", "dev").write.parquet(
         f"{out_dir}/standardisation")
-    z = cut_lineage(z.select("line_id", "z"))
-    scores = K.k_sweep(z, ks or STANDARDISED_KS, seed)
-    return spark.createDataFrame(scores, "k int, score double")
+    return spark.createDataFrame(K.k_sweep(z, ks or STANDARDISED_KS, seed), "k int, score double")
 
 
 def connection_raw_k_sweep_job(spark: SparkSession, data_dir: str, ks=None, seed: int = SEED,
                                out_dir: str | None = None) -> DataFrame:
     """Quarantine, then score k-means on raw vectors for k = 5..40 by 5 and 30..100 by 10."""
-    out_dir = out_dir or new_output_dir(spark, "connection_raw_k_sweep_job")
-    parsed = parse_connection(distinct_lines(_lines(spark, data_dir)))
-    malformed(parsed, "connection_lines").write.parquet(f"{out_dir}/quarantine")
-    raw = cut_lineage(parsed.where(F.col("reason").isNull()).select("line_id", "features"))
-    scores = K.k_sweep(raw, ks or RAW_KS, seed, col="features")
-    return spark.createDataFrame(scores, "k int, score double")
+    raw = _parsed_once(spark, data_dir, out_dir or new_output_dir(spark, "connection_raw_k_sweep_job"))
+    return spark.createDataFrame(K.k_sweep(raw, ks or RAW_KS, seed, col="features"), "k int, score double")
 
 
 def connection_anomalies(spark: SparkSession, data_dir: str, k: int = 100, top: int = 100,

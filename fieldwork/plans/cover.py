@@ -113,18 +113,14 @@ def split_examples(spark: SparkSession, data_dir: str, collapsed: bool,
     declared categorical, and rows with a missing hot bit are quarantined.
     """
     parsed = parse_cover(distinct_lines(_lines(spark, data_dir)))
+    if collapsed:
+        hot = F.exists(F.slice("values", 11, 4), lambda v: v == 1) & F.exists(F.slice("values", 15, 40), lambda v: v == 1)
+        parsed = parsed.withColumn("reason", F.when(F.col("reason").isNull() & ~hot, "one-hot block has no 1").otherwise(
+            F.col("reason")))
     bad = malformed(parsed, "cover_lines")
     good = parsed.where(F.col("reason").isNull()).select("line_id", "values")
     if collapsed:
         rows = FT.collapse_one_hot(good)
-        missing = FT.has_missing_category()
-        if out_dir:
-            hot = rows.where(missing).join(parsed.select("line_id", "line"), "line_id").select(
-                F.lit("cover_lines").alias("table_name"), "line_id", "line",
-                F.lit("one-hot block has no 1").alias("reason"),
-            )
-            bad = bad.unionByName(hot)
-        rows = rows.where(~missing)
         examples = C.as_examples(rows, COLLAPSED_WIDTH, categorical=C.COVER_CATEGORIES)
     else:
         rows = FT.labeled_points(good)
@@ -193,10 +189,7 @@ def tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation accuracy of the 8-point 54-feature tree grid."""
     examples = split_examples(spark, data_dir, collapsed=False)
     points = C.grid(["gini", "entropy"], [1, 20], [10, 300])
-    scores, _ = C.grid_scores(
-        _part(examples, "train"), {"validation": _part(examples, "validation")}, points, SEED
-    )
-    return scores.select(
+    return C.grid_scores(examples, ["validation"], points, SEED).select(
         "impurity", "max_depth", "max_bins",
         F.col("rows").alias("validation_rows"),
         F.col("accuracy").alias("validation_accuracy"),
@@ -204,10 +197,7 @@ def tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _overfit_scores(examples: DataFrame) -> DataFrame:
-    train = _part(examples, "train")
-    scores, _ = C.grid_scores(
-        train, {"train": train, "validation": _part(examples, "validation")}, CATEGORICAL_GRID, SEED
-    )
+    scores = C.grid_scores(examples, ["train", "validation"], CATEGORICAL_GRID, SEED)
     keys = ["impurity", "max_depth", "max_bins"]
     return scores.groupBy(*keys).agg(
         F.max(F.when(F.col("set") == "train", F.col("accuracy"))).alias("train_accuracy"),
@@ -255,8 +245,7 @@ def cover_tree_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     C.class_precision_recall(scored).write.parquet(f"{out_dir}/validation_precision_recall")
     C.accuracy(scored).write.parquet(f"{out_dir}/validation_accuracy")
     points = C.grid(["gini", "entropy"], [1, 20], [10, 300])
-    scores, _ = C.grid_scores(train, {"validation": validation}, points, SEED)
-    return scores.select(
+    return C.grid_scores(examples, ["validation"], points, SEED).select(
         "impurity", "max_depth", "max_bins", F.col("accuracy").alias("validation_accuracy")
     ).orderBy(*_best_first())
 
@@ -296,8 +285,7 @@ def cover_final_model_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     out_dir = out_dir or new_output_dir(spark, "cover_final_model_job")
     examples = split_examples(spark, data_dir, collapsed=True, out_dir=out_dir)
-    scores, _ = C.grid_scores(
-        _part(examples, "train"), {"validation": _part(examples, "validation")}, CATEGORICAL_GRID, SEED)
+    scores = C.grid_scores(examples, ["validation"], CATEGORICAL_GRID, SEED)
     best = scores.withColumnRenamed("accuracy", "validation_accuracy").orderBy(*_best_first()).first()
     fit = examples.where("split != 'test'")
     model = C.train_tree(fit, best["impurity"], best["max_depth"], best["max_bins"], SEED)

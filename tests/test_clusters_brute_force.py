@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from fieldwork.functions.numeric import NUMBER
+from fieldwork.operators import kmeans as K
 from fieldwork.plans import connection
 
 FIELD = re.compile(rf"^ *{NUMBER} *$")
@@ -43,3 +44,40 @@ def test_standardise_and_assign_match_numpy(spark, data_root):
     got = {r.line_id: (r.cluster, r.distance) for r in connection.distance_to_centroid(spark, d).collect()}
     assert [got[i][0] for i in ids] == list(want)
     assert np.allclose([got[i][1] for i in ids], dist.min(axis=1), rtol=1e-9, atol=1e-9)
+
+
+def test_nearest_in_several_blocks_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(K, "BLOCK", 100)
+    rng = np.random.default_rng(5)
+    # whole numbers, so that there are many ties; centroids of very different lengths
+    points = rng.integers(-5, 6, (400, 3)) * rng.choice([1, 10], (400, 1))
+    centers = np.vstack([rng.integers(-5, 6, (200, 3)), rng.integers(-60, 61, (130, 3))])
+    ids = rng.permutation(len(centers)) * 3
+    out = K.nearest(
+        spark.createDataFrame([(i, p.astype(float).tolist(), "old") for i, p in enumerate(points)],
+                              "id int, z array<double>, cluster string"),
+        spark.createDataFrame([(int(i), c.astype(float).tolist()) for i, c in zip(ids, centers)],
+                              "cluster int, center array<double>"))
+    apart = ((points[:, None] - centers[None]) ** 2).sum(2)
+    for r in out.collect():
+        lowest = apart[r.id].min()
+        assert (r.cluster, r.distance) == (min(ids[apart[r.id] == lowest]), np.sqrt(lowest))
+
+
+def test_no_centroids(spark):
+    points = spark.createDataFrame([(1, [1.0])], "id int, z array<double>")
+    none = spark.createDataFrame([], "cluster int, center array<double>")
+    assert [tuple(r)[2:] for r in K.nearest(points, none).collect()] == [(None, None)]
+
+
+def test_sweep_scores_are_mean_distances_and_cache_once(spark):
+    rng = np.random.default_rng(6)
+    table = spark.createDataFrame([(x.tolist(),) for x in rng.normal(0, 1, (300, 4))], "z array<double>").repartition(3)
+    stored = len(spark.sparkContext._jsc.getPersistentRDDs())
+    scores = K.k_sweep(table, [3, 2, 9])
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == stored
+    assert [k for k, _ in scores] == [2, 3, 9]
+    for k, score in scores:
+        model = K.fit_kmeans(table, k)
+        x, c = np.array([r.z for r in table.collect()]), np.array(model.clusterCenters())
+        assert np.isclose(score, np.sqrt(((x[:, None] - c[None]) ** 2).sum(2)).min(1).mean())

@@ -11,7 +11,7 @@ from fieldwork.operators import kmeans as K
 def test_nearest_ties_to_lowest_and_distances(spark):
     pts = spark.createDataFrame([(1, [3.0, 4.0]), (2, [10.0, 1.0]), (3, [5.0, 0.0])],
                                 "line_id long, z array<double>")
-    out = K.nearest(pts, [(0, [0.0, 0.0]), (1, [10.0, 0.0])]).orderBy("line_id").collect()
+    out = K.nearest(pts, spark.createDataFrame([(1, [10.0, 0.0]), (0, [0.0, 0.0])], "cluster int, center array<double>")).orderBy("line_id").collect()
     assert [r.cluster for r in out] == [0, 1, 0]
     assert [r.distance for r in out] == [5.0, 1.0, 5.0]
     assert sum(r.distance for r in out) / 3 == pytest.approx(3.666667, abs=1e-6)
