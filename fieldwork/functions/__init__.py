@@ -1,9 +1,8 @@
-"""Column expressions shared by the operators; all run inside the JVM."""
+"""Column expressions shared by the operators."""
 
 from fieldwork.functions.numeric import (
     NUMBER,
     euclidean_distance,
-    is_number,
     number_list_pattern,
     trunc_toward_zero,
     uniform_draw,
@@ -12,7 +11,6 @@ from fieldwork.functions.numeric import (
 __all__ = [
     "NUMBER",
     "euclidean_distance",
-    "is_number",
     "number_list_pattern",
     "trunc_toward_zero",
     "uniform_draw",

@@ -21,11 +21,6 @@ def number_list_pattern(n: int) -> str:
     return "^" + field + f"(?:,{field}){{{n - 1}}}$"
 
 
-def is_number(col: Column) -> Column:
-    """True when ``col`` (already trimmed) is a plain decimal number."""
-    return col.rlike(f"^{NUMBER}$")
-
-
 def trunc_toward_zero(col: Column) -> Column:
     """Integer part of a double, rounding toward zero (0.9 and -0.9 give 0)."""
     return F.when(col >= 0, F.floor(col)).otherwise(F.ceil(col)).cast("long")

@@ -8,7 +8,7 @@ Seeded EM runs on DataFrames. The data are first compressed to an exact
 histogram ``(group keys, x, count)``; EM statistics are weighted sums, so this
 changes no result while the rows each iteration touches shrink to the
 distinct values. Each iteration is then one aggregate whose parameters are
-literals (or, per group, a small broadcast table), and responsibilities use
+literals (or, per group, a joined table), and responsibilities use
 log-sum-exp so a point far from a narrow component does not underflow.
 """
 
@@ -24,11 +24,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldwork.runtime import BROADCAST_ROW_LIMIT, cut_lineage
+from fieldwork.runtime import cut_lineage, new_output_dir
 
 MIXTURE_SCHEMA = "component int, weight double, mean array<double>, cov array<array<double>>"
 LOG_2PI = math.log(2.0 * math.pi)
 VARIANCE_FLOOR = 1e-12
+# steps of grouped EM between two written parameter tables
+STEPS_PER_TABLE = 4
 
 
 @dataclass
@@ -187,45 +189,54 @@ def em_1d_by_group(hist: DataFrame, start: DataFrame, key: str, k: int = 2,
                    tol: float = 1e-4, max_iter: int = 100, x: str = "x") -> DataFrame:
     """One-variable EM run independently for every value of ``key``.
 
-    ``start`` has one row per key with columns ``w{j}, m{j}, v{j}``. Each
-    iteration joins the current parameters (checked small, broadcast) to the
-    per-key histogram and aggregates per key; keys whose likelihood has
-    converged stop changing. A hot key costs no more than its distinct
-    values, because the histogram already collapsed its rows.
+    ``start`` has one row per key with columns ``w{j}, m{j}, v{j}``. Parameters
+    stay in a table like it, which is joined to the per-key histogram for every
+    step; only the number of keys that still change reaches the driver. Several
+    steps share a plan, then the table is written. A hot key costs no more than
+    its distinct values, because the histogram already collapsed its rows.
     """
     spark = hist.sparkSession
-    state = {r[key]: r.asDict() for r in start.collect()}
-    if len(state) > BROADCAST_ROW_LIMIT:
-        raise ValueError("too many groups for a per-group parameter table")
-    for s in state.values():
-        s.update(llh=None, prev=None, iterations=0, done=False)
-    pcols = [f"{p}{j}" for j in range(k) for p in ("w", "m", "v")]
-    schema = ", ".join([f"`{key}` string"] + [f"{c} double" for c in pcols])
-    for _ in range(max_iter):
-        active = [s for s in state.values() if not s["done"]]
-        if not active:
+    folder = new_output_dir(spark, "mixtures-by-group")
+    parameters = [f"{p}{j}" for j in range(k) for p in ("w", "m", "v")]
+    state = start.select(key, *parameters, F.lit(None).cast("double").alias("llh"), F.lit(0).alias("iterations"),
+                         F.lit(False).alias("done"))
+    finished, taken = [], 0
+    while taken < max_iter:
+        steps = min(STEPS_PER_TABLE, max_iter - taken)
+        for _ in range(steps):
+            state = _em_step(hist, state, key, k, tol, x)
+        taken += steps
+        state.write.parquet(f"{folder}/{taken}")
+        written = spark.read.parquet(f"{folder}/{taken}")
+        finished.append(written.where("done") if taken < max_iter else written)
+        state = written.where("not done")
+        if state.isEmpty():
             break
-        params = spark.createDataFrame([[s[key]] + [float(s[c]) for c in pcols] for s in active],
-                                       schema)
-        joined = hist.join(F.broadcast(params), key)
-        sums = joined.groupBy(key).agg(*_em_sums(
-            joined, k, lambda j: (F.col(f"w{j}"), F.col(f"m{j}"), F.col(f"v{j}")), x))
-        for row in sums.collect():
-            s = state[row[key]]
-            w, m, v = _m_step(row, k, [s[f"m{j}"] for j in range(k)])
-            s["prev"], s["llh"] = s["llh"], row["llh"]
-            for j in range(k):
-                s[f"w{j}"], s[f"m{j}"], s[f"v{j}"] = w[j], m[j], v[j]
-            s["iterations"] += 1
-            if s["prev"] is not None and abs(s["llh"] - s["prev"]) <= tol:
-                s["done"] = True
-    rows = []
-    for s in state.values():
-        for j in range(k):
-            rows.append((s[key], j, s[f"w{j}"], s[f"m{j}"], s[f"v{j}"], s["iterations"], s["llh"]))
-    return spark.createDataFrame(
-        rows, f"`{key}` string, component int, weight double, mean double, variance double, "
-              "iterations int, log_likelihood double")
+    fitted = finished[0]
+    for more in finished[1:]:
+        fitted = fitted.unionByName(more)
+    components = F.array(*(F.struct(F.lit(j).alias("component"), F.col(f"w{j}").alias("weight"), F.col(f"m{j}").alias(
+        "mean"), F.col(f"v{j}").alias("variance")) for j in range(k)))
+    return fitted.select(key, F.inline(components), "iterations", F.col("llh").alias("log_likelihood")).select(
+        key, "component", "weight", "mean", "variance", "iterations", "log_likelihood")
+
+
+def _em_step(hist: DataFrame, state: DataFrame, key: str, k: int, tol: float, x: str) -> DataFrame:
+    """Parameters after one more step; those of keys that are done stay."""
+    old = state.select(key, F.struct(*(c for c in state.columns if c != key)).alias("old"))
+    joined = hist.join(old, key)
+    sums = joined.groupBy(key, "old").agg(*_em_sums(
+        joined, k, lambda j: tuple(F.col(f"old.{p}{j}") for p in ("w", "m", "v")), x))
+    new = []
+    for j in range(k):
+        total, shift = F.col(f"s0_{j}"), F.coalesce(F.try_divide(f"s1_{j}", f"s0_{j}"), F.lit(0.0))
+        spread = F.coalesce(F.try_divide(f"s2_{j}", f"s0_{j}"), F.lit(0.0)) - shift * shift
+        new += [(f"w{j}", total / F.col("n")), (f"m{j}", F.col(f"old.m{j}") + shift),
+                (f"v{j}", F.greatest(spread, F.lit(0.0)))]
+    new += [("llh", F.col("llh")), ("iterations", F.col("old.iterations") + 1),
+            ("done", F.coalesce(F.abs(F.col("llh") - F.col("old.llh")) <= tol, F.lit(False)))]
+    return sums.select(key, *(F.when(F.col("old.done"), F.col(f"old.{name}")).otherwise(value).alias(name)
+                              for name, value in new))
 
 
 # --------------------------------------------------- multivariate (pyspark.ml)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.markup import strip_markup
-from fieldwork.runtime import broadcast_if_small, cut_lineage
+from fieldwork.runtime import cut_lineage
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
 ONLY_LETTERS = r"^\p{L}+$"
@@ -67,10 +67,10 @@ def sentence_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
 def lemmatize(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``lemma``: the lexicon's base form for the exact token, else the token.
 
-    The lexicon is a fixed reference table; it is broadcast after a size
-    check, so the token stream is never shuffled for this lookup.
+    The lexicon is a fixed reference table, small enough for Spark to broadcast
+    it by its size, so the token stream is not shuffled for this lookup.
     """
-    lex = broadcast_if_small(lexicon.select(F.col("form").alias("token"), "lemma"))
+    lex = lexicon.select(F.col("form").alias("token"), "lemma")
     return tokens.join(lex, "token", "left").select(
         *tokens.columns, F.coalesce(F.col("lemma"), F.col("token")).alias("lemma"))
 
@@ -90,7 +90,6 @@ def filter_terms(lemmas: DataFrame, stopwords: DataFrame, ignore_case: bool = Fa
         stop = stop.select(F.lower("_stop").alias("_stop")).distinct()
     else:
         kept = kept.withColumn("_key", lem)
-    stop = broadcast_if_small(stop)
     out = kept.join(stop, kept["_key"] == stop["_stop"], "left_anti")
     return out.select("offset", "pos", F.lower(lem).alias("term"))
 
@@ -114,17 +113,16 @@ def tf_idf(tf: DataFrame, total_docs: int | Column) -> DataFrame:
     Unsmoothed: a term in every document weighs 0. ``total_docs`` counts every
     document, including one left with no terms. Document length is a
     window over one document's terms; document frequency is a grouped count
-    joined on the term. The vocabulary grows with the corpus, so the join
-    carries no broadcast hint: adaptive execution turns it into a broadcast
-    join only when the measured size of the grouped counts is small, and a
-    term present in a large share of pages is split by the skew-join handling.
+    written before it is joined on the term: an aggregate right below the join
+    would keep Spark from dividing the rows of a term that most pages have.
+    The vocabulary grows with the corpus, so the join has no broadcast hint.
     """
     n_docs = total_docs if isinstance(total_docs, Column) else F.lit(int(total_docs))
     # both join sides derive from the counts: write them once instead of
     # tokenising the corpus twice
     tf = cut_lineage(tf)
     per_doc = tf.withColumn("doc_terms", F.sum("n").over(Window.partitionBy("offset")))
-    dfs = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    dfs = cut_lineage(tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")))
     joined = per_doc.join(dfs, "term")
     weight = (F.col("n") / F.col("doc_terms")) * F.ln(n_docs.cast("double") / F.col("df"))
     return joined.select("offset", "term", "n", F.col("doc_terms").cast("long").alias("doc_terms"),

@@ -66,7 +66,7 @@ def parse_cover_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def random_split_lines(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Every distinct line_id with its train / validation / test part."""
-    ids = distinct_lines(_lines(spark, data_dir)).select("line_id")
+    ids = _lines(spark, data_dir).select("line_id").distinct()
     return random_split(ids, seed)
 
 
@@ -87,7 +87,10 @@ def _whole():
 
 
 def _stand_in_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labeled_points(spark, data_dir).withColumn("prediction", elevation_band_prediction())
+    """Labels and predictions; copies are removed last, so that no features are shuffled."""
+    parsed = parse_cover(_lines(spark, data_dir)).where(F.col("reason").isNull())
+    return FT.labeled_points(parsed).select(
+        "line_id", "label", elevation_band_prediction().alias("prediction")).distinct()
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "torque_lines", key="line_id")
 
 
-def _readings(spark: SparkSession, data_dir: str, keep_line: bool = False) -> DataFrame:
-    return torque_readings(_lines(spark, data_dir), keep_line)
+def _readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``line_id`` and ``columns`` of every well-formed line."""
+    return torque_readings(_lines(spark, data_dir), ["line_id", *columns])
 
 
 def stand_in_component(x: str = "x") -> F.Column:
@@ -56,11 +57,11 @@ def parse_torque_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def select_torque_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.select_torque_features(_readings(spark, data_dir))
+    return FT.select_torque_features(_readings(spark, data_dir, "x", "flag"))
 
 
 def split_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.split_by_flag(_readings(spark, data_dir))
+    return FT.split_by_flag(_readings(spark, data_dir, "x", "flag"))
 
 
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     The prediction is computed on the same row, so records and predictions
     can never be paired by position.
     """
-    r = _readings(spark, data_dir, keep_line=True)
+    r = _readings(spark, data_dir, "station", "received_at", "line", "x")
     return r.select("line_id", "station", "received_at", "line",
                     stand_in_component().alias("prediction"))
 
@@ -77,7 +78,7 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_assignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """'(record,component)' lines for a stand-in component, written to a new folder."""
     out_dir = out_dir or new_output_dir(spark, "write_assignments")
-    r = _readings(spark, data_dir, keep_line=True)
+    r = _readings(spark, data_dir, "line", "x")
     out = r.select("line_id", record_with_component(F.col("line"), stand_in_component()).alias("text"))
     write_text_lines(out, "text", f"{out_dir}/assignments")
     return out
@@ -102,14 +103,18 @@ def torque_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("station", "line", "line_id", "received_at", "copies")
 
 
+def _parsed_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct line parsed, with ``copies``, the number of times that it was read."""
+    raw = _lines(spark, data_dir)
+    return parse_torque(raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")))
+
+
 def torque_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines read, distinct lines, well-formed lines and the two flag groups.
+    """Lines read, distinct lines, well-formed lines and the two flag groups."""
+    return _row_counts(_parsed_with_copies(spark, data_dir))
 
-    Deduplication and counting share one aggregate keyed by line_id.
-    """
-    raw = _lines(spark, data_dir)
-    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
-    parsed = parse_torque(per_row)
+
+def _row_counts(parsed: DataFrame) -> DataFrame:
     ok = F.col("reason").isNull()
     g = FT.flag_group(F.col("flag"))
     return parsed.agg(
@@ -155,7 +160,7 @@ def torque_daily_station_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _grouped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.split_by_flag(_readings(spark, data_dir))
+    return FT.split_by_flag(_readings(spark, data_dir, "x", "flag"))
 
 
 def group_moments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +223,7 @@ def gmm_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_seeded_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flag-seeded EM run separately per station (both groups present, variances > 0)."""
-    r = _readings(spark, data_dir).select("station", "x", FT.flag_group(F.col("flag")).alias("group"))
+    r = _readings(spark, data_dir, "station", "x", "flag").select("station", "x", FT.flag_group(F.col("flag")).alias("group"))
     per = r.groupBy("station").agg(
         F.count(F.lit(1)).alias("rows"),
         *[agg for g in (0, 1) for agg in (
@@ -257,11 +262,11 @@ def torque_seeded_mixture_job(spark: SparkSession, data_dir: str,
     the text folder.
     """
     out_dir = out_dir or new_output_dir(spark, "torque_seeded_mixture_job")
-    torque_row_counts(spark, data_dir).write.parquet(f"{out_dir}/counts")
-    parsed = parse_torque(distinct_lines(_lines(spark, data_dir)))
+    parsed = cut_lineage(_parsed_with_copies(spark, data_dir).select("line_id", "line", "x", "flag", "reason", "copies"))
+    _row_counts(parsed).write.parquet(f"{out_dir}/counts")
     malformed(parsed, "torque_lines").write.parquet(f"{out_dir}/quarantine")
-    good = cut_lineage(parsed.where(F.col("reason").isNull()).select(
-        "line_id", "line", "x", FT.flag_group(F.col("flag")).alias("group")))
+    good = parsed.where(F.col("reason").isNull()).select(
+        "line_id", "line", "x", FT.flag_group(F.col("flag")).alias("group"))
     start, fitted = _seeded_fit(good)
     write_mixture(start.table(spark), f"{out_dir}/initial_mixture")
     write_mixture(fitted.table(spark), f"{out_dir}/fitted_mixture")
@@ -294,10 +299,8 @@ def torque_flag_review_job(spark: SparkSession, data_dir: str,
 # ------------------------------------------------------- multivariate mixture
 
 
-def _vectors(spark: SparkSession, data_dir: str, keep_line: bool = False) -> DataFrame:
-    r = _readings(spark, data_dir, keep_line)
-    cols = ["line_id"] + (["line"] if keep_line else [])
-    return r.select(*cols, F.array(*FIVE).alias("v"))
+def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _readings(spark, data_dir, *FIVE).select("line_id", F.array(*FIVE).alias("v"))
 
 
 def fit_gmm(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

@@ -1,15 +1,10 @@
-"""Session-level helpers: where side outputs go, lineage cuts, guarded broadcasts."""
+"""Session-level helpers: where side outputs go, and lineage cuts."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Small lookup tables (stop list, centroids, mixtures, per-station parameters)
-# are broadcast only when a count proves them below this many rows.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,12 +31,6 @@ def new_output_dir(spark: SparkSession, job: str, name: str = "") -> str:
     return f"{path}/{name}" if name else path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable, using the configured shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/rdd")
-
-
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
@@ -64,14 +53,3 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     if out.rdd.getNumPartitions() < cores:
         out = out.repartition(cores)
     return out
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast join for ``df`` only after counting that it is small.
-
-    Above the limit the plain DataFrame is returned and Spark chooses a
-    shuffle join, so a lookup table that grows with the data cannot exhaust
-    executor memory.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df

@@ -12,6 +12,8 @@ instead of failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,15 +57,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
-    """A stop list file, one word per line, as a distinct ``word`` column.
-
-    Lines are kept exactly as written (case, surrounding spaces, the empty
-    line); callers broadcast the result, a fixed-size reference list.
-    """
-    return read_lines(spark, path).select(F.col("value").alias("word")).distinct()
-
-
 def read_numeric_csv(spark: SparkSession, path: str, width: int,
                      fail_fast: bool = True) -> DataFrame:
     """Headerless comma-separated numbers as one ``values`` array per line.
@@ -228,11 +221,13 @@ TORQUE_COLUMNS = [
 ]
 
 
-def torque_readings(df: DataFrame, keep_line: bool = False) -> DataFrame:
-    """Well-formed distinct torque lines with typed fields."""
-    parsed = parse_torque(distinct_lines(df))
-    cols = TORQUE_COLUMNS + (["line"] if keep_line else [])
-    return parsed.where(F.col("reason").isNull()).select(*cols)
+def torque_readings(df: DataFrame, columns: Sequence[str] = TORQUE_COLUMNS) -> DataFrame:
+    """Typed ``columns`` of the well-formed torque lines, one row per line_id, which they must include.
+
+    Copies are removed after the parse, so only these columns are shuffled.
+    """
+    parsed = parse_torque(df)
+    return parsed.where(F.col("reason").isNull()).select(*columns).distinct()
 
 
 # ---------------------------------------------------------------- quarantine
@@ -243,8 +238,3 @@ def malformed(parsed: DataFrame, table_name: str) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(
         F.lit(table_name).alias("table_name"), "line_id", "line", "reason"
     )
-
-
-def write_quarantine(parsed: DataFrame, table_name: str, path: str) -> None:
-    """Append the malformed rows of ``parsed`` to a Parquet quarantine table."""
-    malformed(parsed, table_name).write.mode("append").parquet(path)

@@ -71,3 +71,29 @@ def test_page_summaries(spark):
     top = T.top_terms(tf.withColumn("weight", tf.n * 1.0), 2).orderBy("rank").collect()
     assert [r.term for r in top] == ["a", "b"]
     assert not math.isnan(top[0].weight)
+
+
+def test_a_term_on_every_page_is_divided_over_tasks(spark):
+    """The join that finds document frequencies is one that Spark splits when a term is much more common than others."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        pages = spark.range(20000).withColumnRenamed("id", "offset")
+        tf = pages.selectExpr("offset", "explode(array('common', concat('rare', offset % 500))) AS term", "1L AS n")
+        weights = T.tf_idf(tf, 20000)
+        rows = weights.collect()
+        plan = weights._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+    assert "SortMergeJoin(skew=true)" in plan
+    assert len(rows) == 40000
+    assert all(r.weight == (0 if r.term == "common" else pytest.approx(math.log(500) / 2)) for r in rows)
