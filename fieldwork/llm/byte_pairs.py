@@ -159,37 +159,28 @@ def text_encoder(path: str) -> Callable[[str | None], bytes]:
     return lambda text: b"".join(map(matches.__getitem__, split.findall(text or "")))
 
 
-def encode_text(text: Column, ranks: str) -> Column:
-    """A text's ids as little-endian unsigned 32-bit integers; none for a null or empty text.
+def encode_and_decode(text: Column, ranks: str) -> Column:
+    """``ids``, a text's ids as little-endian unsigned 32-bit integers, and ``bytes``, what they stand for.
 
-    ``ranks`` is the path of a rank file that every executor can read.
+    ``ranks`` is the path of a rank file that every executor can read. A null
+    text counts as empty. Both come from one function, so that a task holds
+    the vocabulary and the remembered words once.
     """
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = text_encoder(ranks)
-        return pa.array([encoder(t.as_py()) for t in texts], pa.binary())
+    @F.arrow_udf("ids binary, bytes binary")
+    def convert(texts: pa.Array) -> pa.Array:
+        encoder, tokens = text_encoder(ranks), _prefix_encoder(ranks).tokens
+        ids = [encoder(t.as_py()) for t in texts]
+        decoded = [b"".join(map(tokens.__getitem__, memoryview(i).cast("I"))) for i in ids]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "bytes"])
 
-    # a deterministic function would be run again for every function that takes its result
-    return encode.asNondeterministic()(text)
-
-
-def decode_ids(ids: Column, ranks: str) -> Column:
-    """The bytes that ids from ``encode_text`` stand for; none for null."""
-    @F.arrow_udf("binary")
-    def decode(rows: pa.Array) -> pa.Array:
-        tokens = _prefix_encoder(ranks).tokens
-        return pa.array([b"".join(map(tokens.__getitem__, memoryview(r.as_py() or b"").cast("I"))) for r in rows],
-                        pa.binary())
-
-    return decode(ids)
+    # a deterministic function would be run again for every field that is taken
+    return convert.asNondeterministic()(text)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and return digests of both."""
-    ranks = vocabulary_file("byte_bpe_multi_50k.tiktoken")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    encoded = docs.select("doc_id", encode_text(F.col("text"), ranks).alias("ids"))
-    decoded = encoded.withColumn("decoded", decode_ids(F.col("ids"), ranks))
-    return decoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    done = docs.select("doc_id", encode_and_decode(F.col("text"), vocabulary_file("byte_bpe_multi_50k.tiktoken")).alias("_done"))
+    return done.select(
+        "doc_id", (F.octet_length("_done.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("_done.ids", 256).alias("ids_sha256"), F.sha2("_done.bytes", 256).alias("decoded_sha256"))

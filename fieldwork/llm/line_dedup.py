@@ -1,12 +1,14 @@
 """Delete runs of words that an earlier document, or the same one, already has.
 
-Every long run holds fingerprints of the words around its anchors. Anchors are
-words with a rare hash; where none is near, every word is one. Whether a word
-is an anchor depends on its neighbours alone, so two copies of a run have the
-same ones. Where a fingerprint stands in several places, all stretches of words
-around it that are just long enough to be deleted are compared with those
-around all its other places. The stretches that match cover a repeated run from
-its first word to its last.
+Winnowing (Schleimer, Wilkerson and Aiken, 2003): of the hashes of all words in
+a sliding window, the smallest is selected. Which words are selected depends on
+the text around them alone, so copies of a long run share at least one, and the
+hash of the words around it is their fingerprint. Places with equal
+fingerprints match, and matches are extended both ways by as many words as a run
+can reach. Most places then still look the same, and all but the first of them
+are repeated as a whole. Where they differ, the stretches of words that hold the
+fingerprint are compared one by one. Lines are cut where a run begins or ends
+inside them.
 """
 
 from __future__ import annotations
@@ -16,70 +18,79 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldwork.llm.expressions import bound
 from fieldwork.runtime import new_output_dir
 
 # words in a run that is deleted
 RUN_WORDS = 50
-# one word in so many has a rare hash
-RARITY = 10
 SPACE = " \t\n\x0b\f\r"
-
-
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+# low bits of a window's smallest value that tell the word's number
+NUMBER_BITS = 31
 
 
 def _word_hashes(text: Column) -> Column:
     return F.transform(F.split(F.btrim(text, F.lit(SPACE)), r"\s+"), lambda w: F.xxhash64(w))
 
 
-def _reach(run_words: int) -> tuple[int, int]:
-    """Words on either side of an anchor that its fingerprint covers, and that have no rare hash if it has none.
+def _around(run_words: int) -> int:
+    """Words on either side of a selected one that its fingerprint covers."""
+    return run_words // 6
+
 
-    Of any ``run_words`` words, one is an anchor with both inside: either a
-    word at least ``around`` from the ends is rare, or the middle one is far from any.
+def window_minima(hashes: Column, window: int, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the numbers of all words that have the smallest hash of some ``window`` words; the first of equal ones.
+
+    Minima over windows of 2, 4, 8 ... words are each made from two of the
+    last, so a text takes a few steps a word however wide the window is.
     """
-    around = run_words // 6
-    return around, max(0, (run_words - 1) // 2 - around)
+    mask = (1 << NUMBER_BITS) - 1
 
+    def widen(minima: Column, width: int) -> Column:
+        if width == window:
+            return use(F.array_sort(F.array_distinct(F.transform(minima, lambda m: m.bitwiseAND(F.lit(mask)).cast("int")))))
+        further = min(width, window - width)
+        return bound(F.transform(minima, lambda m, i: F.least(m, F.get(minima, i + further))),
+                     lambda wider: widen(wider, width + further))
 
-def anchor_prints(text: Column, run_words: int = RUN_WORDS) -> Column:
-    """``at`` and ``print`` of the anchors of a text: the word's number and the hash of the words around it."""
-    around, empty = _reach(run_words)
+    numbered = F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(~mask)).bitwiseOR(i.cast("long")))
+    return bound(numbered, lambda minima: widen(minima, 1))
 
-    def anchors(hashes: Column) -> Column:
-        rare = F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: F.get(hashes, i) % RARITY == 0)
-        return _bound(F.concat(F.array(F.lit(-1)), rare, F.array(F.size(hashes))), lambda ends: F.concat(
-            rare_only(ends), F.flatten(F.transform(ends, lambda stop, i: between(F.get(ends, i - 1), stop)))))
 
-    def rare_only(ends: Column) -> Column:
-        return F.slice(ends, F.lit(2), F.size(ends) - 2)
+def fingerprints(text: Column, run_words: int = RUN_WORDS) -> Column:
+    """Selected words of a text: number ``at``, ``print`` of the words around, ``surroundings`` and where these ``stop``.
 
-    def between(start: Column, stop: Column) -> Column:
-        return F.when(stop - start > 2 * empty + 1, F.sequence(start + empty + 1, stop - empty - 1)).otherwise(
-            F.array().cast("array<int>"))
+    The surroundings are all words that a run holding the fingerprint can reach.
+    """
+    around = _around(run_words)
 
-    def prints(hashes: Column) -> Column:
-        inside = F.filter(anchors(hashes), lambda p: (p >= around) & (p + around < F.size(hashes)))
-        return F.transform(inside, lambda p: F.struct(p.alias("at"), F.xxhash64(
-            F.slice(hashes, p - around + 1, 2 * around + 1)).alias("print")))
+    def made(hashes: Column, minima: Column) -> Column:
+        inside = F.filter(minima, lambda p: (p >= around) & (p + around < F.size(hashes)))
 
-    return _bound(_word_hashes(text), lambda hashes: F.when(F.size(hashes) >= run_words, prints(hashes)))
+        def one(p: Column) -> Column:
+            start = F.greatest(p + around + 1 - run_words, F.lit(0))
+            stop = F.least(p - around + run_words, F.size(hashes))
+            return F.struct(p.alias("at"), stop.alias("stop"), F.xxhash64(F.slice(
+                hashes, p - around + 1, 2 * around + 1)).alias("print"), F.xxhash64(
+                p - start, F.slice(hashes, start + 1, stop - start)).alias("surroundings"))
 
+        return F.transform(inside, one)
 
-def stretches_around(text: Column, anchors: Column, run_words: int = RUN_WORDS) -> Column:
-    """``start`` and ``stretch``, the hash, of all ``run_words`` words in a row that hold an anchor's fingerprint."""
-    around, _ = _reach(run_words)
+    return bound(_word_hashes(text), lambda hashes: F.when(F.size(hashes) >= run_words, window_minima(
+        hashes, run_words - 2 * around, lambda minima: made(hashes, minima))))
+
+
+def stretches_around(text: Column, places: Column, run_words: int = RUN_WORDS) -> Column:
+    """``start`` and ``stretch``, the hash, of all ``run_words`` words in a row that hold the fingerprint of a place."""
+    around = _around(run_words)
 
     def stretches(hashes: Column) -> Column:
-        starts = F.array_distinct(F.flatten(F.transform(anchors, lambda p: F.sequence(
+        starts = F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(
             F.greatest(p + around + 1 - run_words, F.lit(0)),
             F.least(p - around, F.size(hashes) - run_words)))))
         return F.transform(starts, lambda i: F.struct(i.alias("start"), F.xxhash64(
             F.slice(hashes, i + 1, run_words)).alias("stretch")))
 
-    return _bound(_word_hashes(text), stretches)
+    return bound(_word_hashes(text), stretches)
 
 
 def repeated_runs(docs: DataFrame, key: str, text: str, run_words: int = RUN_WORDS) -> DataFrame:
@@ -89,28 +100,43 @@ def repeated_runs(docs: DataFrame, key: str, text: str, run_words: int = RUN_WOR
     """
     spark = docs.sparkSession
     folder = new_output_dir(spark, "repeated-runs")
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        """Tables that are read twice, or joined to one that has a very common value: Spark can divide stored ones."""
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("doc is not null")
-    repeated = rows.groupBy("doc").agg(F.count("*").alias("n")).where("n > 1")
-    # written once: they are read twice
-    rows.select("doc", F.inline(anchor_prints(F.col("text"), run_words))).join(
-        repeated, "doc", "left_anti").write.parquet(f"{folder}/anchors")
-    anchors = spark.read.parquet(f"{folder}/anchors")
+    unclear = rows.groupBy("doc").agg(F.count("*").alias("n")).where("n > 1")
+    selected = written(rows.select("doc", F.inline(fingerprints(F.col("text"), run_words))).join(
+        unclear, "doc", "left_anti"), "selected")
     place = F.struct("doc", "at")
-    shared = anchors.groupBy("print").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    # written, so that the join can divide a fingerprint that stands in very many places
-    shared.select("print").write.parquet(f"{folder}/shared")
-    around = anchors.join(spark.read.parquet(f"{folder}/shared"), "print", "left_semi").groupBy("doc").agg(F.collect_list("at").alias("anchors"))
-    rows.join(around, "doc").select("doc", F.inline(stretches_around(
-        F.col("text"), F.col("anchors"), run_words))).write.parquet(f"{folder}/stretches")
-    stretches = spark.read.parquet(f"{folder}/stretches")
-    firsts = stretches.groupBy("stretch").agg(
-        F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = stretches.join(firsts, "stretch").where(F.struct("doc", "start") != F.col("first"))
-    # stretches that overlap or touch become one run
-    before = Window.partitionBy("doc").orderBy("start")
-    fresh = F.coalesce(F.col("start") > F.lag("start").over(before) + run_words, F.lit(True)).cast("int")
-    runs = later.select("doc", "start", fresh.alias("fresh")).withColumn("run", F.sum("fresh").over(before)).groupBy(
-        "doc", "run").agg(F.min("start").alias("start"), (F.max("start") + run_words).alias("stop"))
+    shared = written(selected.groupBy("print").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
+        "first != last").select("print"), "shared")
+    matches = written(selected.join(shared, "print", "left_semi"), "matches")
+
+    # of places with equal surroundings, all but the first are repeated as far as these reach
+    alike = written(matches.groupBy("print", "surroundings").agg(F.min(place).alias("first"), F.count("*").alias("n")), "alike")
+    start = F.greatest(F.col("at") + _around(run_words) + 1 - run_words, F.lit(0)).alias("start")
+    whole = matches.join(alike.where("n > 1"), ["print", "surroundings"]).where(place != F.col("first")).select(
+        "doc", start, "stop")
+
+    # the first places of different surroundings may still have a part in common
+    varied = written(alike.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print"), "varied")
+    places = alike.join(varied, "print", "left_semi").groupBy("first.doc").agg(F.collect_set("first.at").alias("places"))
+    stretches = written(rows.join(places, "doc").select("doc", F.inline(stretches_around(
+        F.col("text"), F.col("places"), run_words))), "stretches")
+    firsts = written(stretches.groupBy("stretch").agg(F.min(F.struct("doc", "start")).alias("first"), F.count(
+        "*").alias("n")).where("n > 1").drop("n"), "firsts")
+    parts = stretches.join(firsts, "stretch").where(F.struct("doc", "start") != F.col("first")).select(
+        "doc", "start", (F.col("start") + run_words).alias("stop"))
+
+    # what overlaps or touches becomes one run
+    before = Window.partitionBy("doc").orderBy("start", "stop")
+    reached = F.max("stop").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    marked = whole.union(parts).withColumn("fresh", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    runs = marked.withColumn("run", F.sum("fresh").over(before)).groupBy("doc", "run").agg(
+        F.min("start").alias("start"), F.max("stop").alias("stop"))
     return runs.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("runs"))
 
 
@@ -140,14 +166,14 @@ def _without_runs(text: Column, runs: Column) -> Column:
 
     def cut(words: Column) -> Column:
         first = joined(words, F.lit(0), F.get(runs, F.lit(0))["start"])
-        return _bound(F.transform(runs, lambda run: gap(words, run)), lambda gaps: F.struct(
+        return bound(F.transform(runs, lambda run: gap(words, run)), lambda gaps: F.struct(
             F.concat(first, F.array_join(F.transform(runs, lambda run, i: F.concat(
                 F.get(gaps, i)["text"], F.regexp_replace(joined(words, run["stop"], F.coalesce(
                     F.get(runs, i + 1)["start"], F.size(words))), r"^\s+", ""))), "")).alias("text"),
             F.aggregate(gaps, F.lit(0), lambda n, g: n + g["n_lines"]).alias("n_lines")))
 
     # each word with the white space before it; what follows the last word is a piece of its own
-    return _bound(F.split(text, r"(?<=\S)(?=\s)"), cut)
+    return bound(F.split(text, r"(?<=\S)(?=\s)"), cut)
 
 
 def drop_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text",

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.llm.expressions import bound
+
 # kind, pattern, the group that must be long enough, and its least length
 KNOWN_FORMS = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -66,9 +68,10 @@ def windowed_entropy(string: Column, alphabet: str, window: int = WINDOW) -> Col
     def count(counts: Column, at: Column) -> Column:
         return F.coalesce(F.get(counts, at), F.lit(0))
 
-    codes = F.transform(F.split(string, ""), lambda c: F.position(c, F.lit(alphabet)) - 1)
-    steps = F.transform(codes, lambda c, i: F.struct(c.alias("enters"), F.when(
-        i >= window, F.get(codes, i - window)).otherwise(F.lit(-1)).alias("leaves"), i.alias("i")))
+    # looked up once: otherwise every character would make the list anew
+    steps = bound(F.transform(F.split(string, ""), lambda c: F.position(c, F.lit(alphabet)) - 1), lambda codes: F.transform(
+        codes, lambda c, i: F.struct(c.alias("enters"), F.when(i >= window, F.get(codes, i - window)).otherwise(
+            F.lit(-1)).alias("leaves"), i.alias("i"))))
     none = F.array_repeat(F.lit(0), len(alphabet))
 
     def slide(state: Column, x: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import io
 import random
+import time
 import zipfile
 
 import pytest
@@ -107,3 +108,14 @@ def test_zip_directories_with_wide_fields_and_comments():
     assert name == "archive/a" and file.read_at(length, at) == b"stored"
     with pytest.raises(ValueError):
         list(archives.stored_members(File(b"not a package")))
+
+
+def test_long_random_strings_take_time_in_proportion(spark):
+    """A made-up embedded image of 300,000 characters takes seconds; with the square of its length it would be hours."""
+    draw = random.Random(8)
+    image = "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=300_000))
+    docs = spark.createDataFrame([(1, f"see {image}\nend")], "doc_id long, text string")
+    begin = time.perf_counter()
+    found = secret_scan.find_secrets(docs).first().secrets
+    assert [(s.start, s.stop, s.kind) for s in found] == [(4, 300_004, "entropy_base64")]
+    assert time.perf_counter() - begin < 60

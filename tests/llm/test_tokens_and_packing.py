@@ -77,9 +77,9 @@ def test_edits_and_appends_equal_encoding_anew(encoders, data, new, cut):
 
 def test_encoding_round_trip(spark, texts):
     ranks = vocabulary_file("byte_bpe_multi_50k.tiktoken")
-    out = texts.withColumn("ids", byte_pairs.encode_text(F.col("text"), ranks)).withColumn(
-        "back", byte_pairs.decode_ids(F.col("ids"), ranks))
-    assert all(bytes(r.back).decode() == (r.text or "") for r in out.collect())
+    out = texts.withColumn("done", byte_pairs.encode_and_decode(F.col("text"), ranks)).collect()
+    assert all(bytes(r.done.bytes).decode() == (r.text or "") for r in out)
+    assert all(bool(r.done.ids) == bool(r.text) for r in out)
 
 
 def test_every_id_is_packed_once(spark, texts):
