@@ -24,6 +24,8 @@ from fieldwork.runtime import new_output_dir
 # words in a run that is deleted
 RUN_WORDS = 50
 SPACE = " \t\n\x0b\f\r"
+# decimal digits of every number from 2^60 to 2^61
+DIGITS = 19
 # low bits of a window's smallest value that tell the word's number
 NUMBER_BITS = 31
 
@@ -32,9 +34,20 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(F.split(F.btrim(text, F.lit(SPACE)), r"\s+"), lambda w: F.xxhash64(w))
 
 
+def _joined(hashes: Column) -> Column:
+    """All hashes as one binary value, ``DIGITS`` bytes each: parts of it are taken and hashed much faster than array slices."""
+    low = F.lit((1 << 60) - 1)
+    return F.array_join(F.transform(hashes, lambda h: (h.bitwiseAND(low) + F.lit(1 << 60)).cast("string")), "").cast("binary")
+
+
+def _hash_of(joined: Column, start: Column, size: Column | int) -> Column:
+    """Hash of ``size`` words from number ``start``."""
+    return F.xxhash64(F.substring(joined, start * DIGITS + 1, F.lit(size) * DIGITS if isinstance(size, int) else size * DIGITS))
+
+
 def _around(run_words: int) -> int:
-    """Words on either side of a selected one that its fingerprint covers."""
-    return run_words // 6
+    """Words on either side of a selected one that its fingerprint covers; leaves a window of a power of two."""
+    return (run_words - (1 << (2 * run_words // 3).bit_length() - 1)) // 2
 
 
 def window_minima(hashes: Column, window: int, use: Callable[[Column], Column]) -> Column:
@@ -47,7 +60,9 @@ def window_minima(hashes: Column, window: int, use: Callable[[Column], Column])
 
     def widen(minima: Column, width: int) -> Column:
         if width == window:
-            return use(F.array_sort(F.array_distinct(F.transform(minima, lambda m: m.bitwiseAND(F.lit(mask)).cast("int")))))
+            # windows that share a smallest value follow one another
+            new = F.filter(minima, lambda m, i: (i == 0) | (m != F.get(minima, i - 1)))
+            return use(F.transform(new, lambda m: m.bitwiseAND(F.lit(mask)).cast("int")))
         further = min(width, window - width)
         return bound(F.transform(minima, lambda m, i: F.least(m, F.get(minima, i + further))),
                      lambda wider: widen(wider, width + further))
@@ -63,34 +78,31 @@ def fingerprints(text: Column, run_words: int = RUN_WORDS) -> Column:
     """
     around = _around(run_words)
 
-    def made(hashes: Column, minima: Column) -> Column:
-        inside = F.filter(minima, lambda p: (p >= around) & (p + around < F.size(hashes)))
-
+    def made(joined: Column, size: Column, minima: Column) -> Column:
         def one(p: Column) -> Column:
             start = F.greatest(p + around + 1 - run_words, F.lit(0))
-            stop = F.least(p - around + run_words, F.size(hashes))
-            return F.struct(p.alias("at"), stop.alias("stop"), F.xxhash64(F.slice(
-                hashes, p - around + 1, 2 * around + 1)).alias("print"), F.xxhash64(
-                p - start, F.slice(hashes, start + 1, stop - start)).alias("surroundings"))
+            stop = F.least(p - around + run_words, size)
+            return F.struct(p.alias("at"), stop.alias("stop"), _hash_of(joined, p - around, 2 * around + 1).alias("print"),
+                            F.xxhash64(p - start, _hash_of(joined, start, stop - start)).alias("surroundings"))
 
-        return F.transform(inside, one)
+        return F.transform(F.filter(minima, lambda p: (p >= around) & (p + around < size)), one)
 
-    return bound(_word_hashes(text), lambda hashes: F.when(F.size(hashes) >= run_words, window_minima(
-        hashes, run_words - 2 * around, lambda minima: made(hashes, minima))))
+    return bound(_word_hashes(text), lambda hashes: F.when(F.size(hashes) >= run_words, bound(
+        _joined(hashes), lambda joined: window_minima(
+            hashes, run_words - 2 * around, lambda minima: made(joined, F.size(hashes), minima)))))
 
 
 def stretches_around(text: Column, places: Column, run_words: int = RUN_WORDS) -> Column:
     """``start`` and ``stretch``, the hash, of all ``run_words`` words in a row that hold the fingerprint of a place."""
     around = _around(run_words)
 
-    def stretches(hashes: Column) -> Column:
+    def stretches(joined: Column) -> Column:
         starts = F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(
             F.greatest(p + around + 1 - run_words, F.lit(0)),
-            F.least(p - around, F.size(hashes) - run_words)))))
-        return F.transform(starts, lambda i: F.struct(i.alias("start"), F.xxhash64(
-            F.slice(hashes, i + 1, run_words)).alias("stretch")))
+            F.least(p - around, F.floor(F.octet_length(joined) / DIGITS).cast("int") - run_words)))))
+        return F.transform(starts, lambda i: F.struct(i.alias("start"), _hash_of(joined, i, run_words).alias("stretch")))
 
-    return bound(_word_hashes(text), stretches)
+    return bound(_joined(_word_hashes(text)), stretches)
 
 
 def repeated_runs(docs: DataFrame, key: str, text: str, run_words: int = RUN_WORDS) -> DataFrame:
