@@ -17,6 +17,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -34,6 +35,9 @@ RECORDS = ("record_id string, record_type string, target_uri string, refers_to s
 END, END_64, LOCATOR_64, ENTRY, LOCAL = b"PK\5\6", b"PK\6\6", b"PK\6\7", b"PK\1\2", b"PK\3\4"
 FULL_16, FULL_32 = 0xFFFF, 0xFFFFFFFF
 
+# characters of addresses that an index keeps as they are
+RESERVED = ":/?#[]@!$&'()*+,;=%"
+
 
 def _open(path: str):
     files, inner = pa.fs.FileSystem.from_uri(path)
@@ -102,8 +106,9 @@ def record_ranges(packages: DataFrame) -> DataFrame:
                     indexed = set()
                     for name, (at, n) in members.items():
                         if name.startswith("indexes/") and name.endswith((".cdx", ".cdxj")):
-                            for line in _read(file, at, n).decode().splitlines():
-                                entry = json.loads(line[line.index("{"):])
+                            # a line has an encoded address, a time and the record's place
+                            for line in filter(None, _read(file, at, n).decode().split("\n")):
+                                entry = json.loads(line.split(" ", 2)[2])
                                 member = f"archive/{entry['filename']}"
                                 indexed.add(member)
                                 rows.append((path, members[member][0] + int(entry["offset"]), int(entry["length"])))
@@ -212,7 +217,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
                     for row in batch.to_pylist():
                         record = zlib.compress(_record(row), 6, 31)
                         member.write(record)
-                        index.append(f"{row['target_uri']} - " + json.dumps(
+                        index.append(f"{quote(row['target_uri'] or '-', safe=RESERVED)} - " + json.dumps(
                             {"filename": "data.warc.gz", "offset": offset, "length": len(record)}))
                         offset += len(record)
             package.writestr("indexes/index.cdxj", "\n".join(index))

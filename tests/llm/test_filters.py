@@ -80,7 +80,8 @@ def test_archives_round_trip(spark, scratch):
     html = "<p>" + "é" * 100
     rows = [(3, html, 1), (1, html, 1), (2, "tiny", 1), (4, "tiny", 1), (5, None, 1), (6, "x" * 300_000, 1)]
     pages = archives.mark_revisits(spark.createDataFrame(rows, "id long, html string, path int"), "id", F.col("html"))
-    records = pages.select(F.col("id").cast("string").alias("record_id"), F.lit("http://a.example/").alias("target_uri"),
+    records = pages.select(F.col("id").cast("string").alias("record_id"), F.element_at(F.array(*map(F.lit, [
+        "http://a.example/", "http://a/{b}?{", "http://a/\u2028 x", None])), (F.col("id") % 4 + 1).cast("int")).alias("target_uri"),
                            "payload", "digest", F.col("refers_to").cast("string").alias("refers_to"))
     out = {r.record_id: r for r in archives.read_archives(archives.write_archives(records, f"{scratch}/a")).collect()}
     assert {k: r.record_type for k, r in out.items()} == {**dict.fromkeys("12456", "response"), "3": "revisit"}
