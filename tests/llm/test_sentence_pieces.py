@@ -1,6 +1,5 @@
 """SentencePiece encoding against the library itself."""
 
-import numpy as np
 import pytest
 import sentencepiece
 from hypothesis import given, settings
