@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     # links are read several times in a round, so they are made only once
     links.where("a != b").write.parquet(f"{folder}/links")
     current, before = spark.read.parquet(f"{folder}/links"), None
-    for turn in range(1000):
+    for turn in itertools.count():
         _stars(_stars(current, True), False).write.parquet(f"{folder}/{turn}")
         current = spark.read.parquet(f"{folder}/{turn}")
         state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

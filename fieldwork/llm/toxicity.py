@@ -2,9 +2,11 @@
 
 Only documents are labelled, so words are labelled first: a word or word
 beginning that is far more common in toxic documents marks its words as toxic
-there. The field learns weights for words and beginnings, and for a tag given
-the one before. Its forward-backward marginals give each word's probability of
-being toxic; a document is as toxic as it is likely that any of them is.
+there. The field learns weights for words and beginnings, for other such words
+nearby, and for a tag given the one before. Its forward-backward marginals give
+each word's probability of being toxic. A document is judged by how many toxic
+words that makes, and by its length: a word that is an insult in one text and
+harmless in another does not condemn a long text by itself.
 """
 
 from __future__ import annotations
@@ -27,7 +29,11 @@ SAMPLE_DOCUMENTS = 1500
 FALSE_MARKS = 0.01
 BEGINNINGS = (4, 5, 6)
 CHAIN_WORDS = 32
-CHAINS = 6_000
+# a marked word has company if another one stands within so many words
+NEARBY = 32
+COMPANY = ("company before", "company after")
+# expected toxic words that every text is taken to have, so that none has a logarithm of zero
+FEW = 0.01
 STEPS = 80
 EDGES = ".,;:!?\"'()[]{}<>*#$%&|-_"
 WORD = re.compile(r"\S+")
@@ -40,13 +46,44 @@ def word_features(word: str) -> list[str]:
     return [bare, *(bare[:n] + "*" for n in BEGINNINGS if len(bare) >= n)] if bare else []
 
 
+def has_company(places: np.ndarray) -> np.ndarray:
+    """For marked words at ascending places: whether another stands nearby, before and after it."""
+    near = np.diff(places) <= NEARBY
+    return np.stack([np.append(False, near), np.append(near, False)], axis=1) if len(places) else np.zeros((0, 2), bool)
+
+
 @dataclass
 class TagModel:
-    """Weights of the toxic tag by feature, its bias, and tag-to-tag weights."""
+    """Weights of the toxic tag by feature, its bias, and tag-to-tag weights.
+
+    ``verdict`` holds a document's bias and its weights for the logarithms of
+    its expected toxic words and of its length.
+    """
 
     weights: dict[str, float]
     bias: float
     steps: list[list[float]]
+    verdict: tuple[float, float, float] = (0.0, 1.0, 0.0)
+
+    def word_score(self, word: str) -> float:
+        """Sum of the word's weights; not a number if it has no known feature."""
+        found = [self.weights[f] for f in word_features(word) if f in self.weights]
+        return sum(found) if found else math.nan
+
+    def toxic_words(self, scores: np.ndarray) -> tuple[list[int], list[float]]:
+        """Places of the marked words and their probabilities, from the ``word_score`` of all words."""
+        places = np.flatnonzero(~np.isnan(scores))
+        if not len(places):
+            return [], []
+        known = scores[places] + has_company(places) @ np.array([self.weights.get(c, 0.0) for c in COMPANY])
+        return places.tolist(), self.marginals(list(zip(places.tolist(), known.tolist())), len(scores))
+
+    def document_score(self, chances: list[float], length: int) -> float:
+        """Probability that a text of ``length`` words is toxic; 0 without a marked word."""
+        if not chances:
+            return 0.0
+        bias, amount, size = self.verdict
+        return 1 / (1 + math.exp(-max(-50.0, bias + amount * math.log(FEW + sum(chances)) + size * math.log(length))))
 
     def marginals(self, scores: list[tuple[int, float]], length: int) -> list[float]:
         """Toxic probability of the words at the given places; all others have no known feature.
@@ -92,8 +129,12 @@ def _distinct_texts(rows: list[tuple[str, int]]) -> list[tuple[list[str], int]]:
     return out
 
 
-def fit_tag_model(rows: list[tuple[str, int]]) -> TagModel:
-    """Fit the field on (text, toxic) pairs; without toxic ones nothing is toxic."""
+def fit_tag_model(rows: list[tuple[str, int]], toxic_share: float | None = None) -> TagModel:
+    """Fit the field on (text, toxic) pairs; without toxic ones nothing is toxic.
+
+    ``toxic_share`` is the share of toxic documents to expect where the model
+    will be used; by default that of ``rows``.
+    """
     texts = _distinct_texts([(t, y) for t, y in rows if t])
     features = lru_cache(50_000)(word_features)
     toxic, clean = Counter(), Counter()
@@ -116,28 +157,52 @@ def fit_tag_model(rows: list[tuple[str, int]]) -> TagModel:
     known = {f: i for i, f in enumerate(marked)}
 
     @lru_cache(50_000)
-    def described(word: str) -> tuple[list[int], bool]:
-        """A word's known features, and whether it has any."""
-        found = [known[f] for f in features(word) if f in known]
-        return found, bool(found)
+    def described(word: str) -> list[int]:
+        """A word's known features."""
+        return [known[f] for f in features(word) if f in known]
 
-    # chains of words from both classes, those with a toxic word first
-    chains = []
+    # words without a known feature are all alike, so equal chains are counted and fitted once
+    chains = Counter()
     for words, label in texts:
+        found = [described(w) for w in words]
+        places = np.flatnonzero([bool(f) for f in found])
+        for place, company in zip(places.tolist(), has_company(places)):
+            found[place] = [*found[place], *(len(known) + np.flatnonzero(company)).tolist()]
         for at in range(0, len(words), CHAIN_WORDS):
-            chain = [described(w) for w in words[at:at + CHAIN_WORDS]]
-            chains.append(([f for f, _ in chain], [int(label == 1 and has) for _, has in chain]))
-    rng = np.random.default_rng(0)
-    order = sorted(range(len(chains)), key=lambda i, r=rng.random(len(chains)): (-any(chains[i][1]), r[i]))[:CHAINS]
-    return _climb([chains[i] for i in order], list(known))
-
-
-def _climb(chains: list[tuple[list[list[int]], list[int]]], names: list[str]) -> TagModel:
-    """Maximise the penalised likelihood of the tags by Adam over all chains at once."""
+            chains[tuple(map(tuple, found[at:at + CHAIN_WORDS])), label] += 1
+    model = _climb([([*chain], [int(label == 1 and bool(f)) for f in chain], n) for (chain, label), n in chains.items()],
+                   [*known, *COMPANY])
+    if marked:
+        model.verdict = _fit_verdict(model, texts, toxic_share)
+    return model
+
+
+def _fit_verdict(model: TagModel, texts: list[tuple[list[str], int]], toxic_share: float | None) -> tuple[float, float, float]:
+    """Logistic regression of the label on the logarithms of expected toxic words and of length, by Newton steps."""
+    weight = lru_cache(50_000)(model.word_score)
+    amounts = [sum(model.toxic_words(np.fromiter(map(weight, words), float, len(words)))[1]) for words, _ in texts]
+    label = np.array([y for _, y in texts], float)
+    share = label.mean()
+    rows = np.ones(len(texts)) if toxic_share is None or share in (0, 1) else np.where(
+        label == 1, toxic_share / share, (1 - toxic_share) / (1 - share))
+    x = np.stack([np.ones(len(texts)), np.log(FEW + np.array(amounts)), np.log([max(1, len(w)) for w, _ in texts])], axis=1)
+    middle = np.array([0.0, *x[:, 1:].mean(axis=0)])
+    x, theta, penalty = x - middle, np.zeros(3), np.array([0.01, 0.1, 0.1])
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-np.clip(x @ theta, -50, 50)))
+        slope = x.T @ (rows * (label - chance)) - penalty * theta
+        bend = (x * (rows * chance * (1 - chance))[:, None]).T @ x + np.diag(penalty)
+        theta += np.clip(np.linalg.solve(bend, slope), -2, 2)
+    return float(theta[0] - middle @ theta), float(theta[1]), float(theta[2])
+
+
+def _climb(chains: list[tuple[list[tuple[int, ...]], list[int], int]], names: list[str]) -> TagModel:
+    """Maximise the penalised likelihood of the tags by Adam over all chains, each given with its number, at once."""
     n, width = len(chains), CHAIN_WORDS
     tags, real = np.zeros((n, width), np.int64), np.zeros((n, width), bool)
     where, which = [], []
-    for c, (features, chain_tags) in enumerate(chains):
+    times = np.array([number for *_, number in chains], float)
+    for c, (features, chain_tags, _) in enumerate(chains):
         tags[c, :len(chain_tags)], real[c, :len(chain_tags)] = chain_tags, True
         for t, fs in enumerate(features):
             where += [c * width + t] * len(fs)
@@ -163,21 +228,20 @@ def _climb(chains: list[tuple[list[list[int]], list[int]]], names: list[str]) ->
             behind[:, t] = state / state.sum(axis=1, keepdims=True)
         both = ahead * behind
         toxic = both[..., 1] / both.sum(axis=2)
-        error = np.where(real, tags - toxic, 0.0)
+        error = np.where(real, tags - toxic, 0.0) * times[:, None]
         gradient = np.zeros(k + 5)
         gradient[:k] = np.bincount(which, error.ravel()[where], k) if len(which) else 0
         gradient[k] = error.sum()
         pairs = ahead[:, :-1, :, None] * moves * (emit * behind)[:, 1:, None, :]
-        pairs /= pairs.sum(axis=(2, 3), keepdims=True)
+        pairs *= times[:, None, None, None] / pairs.sum(axis=(2, 3), keepdims=True)
         linked = real[:, 1:]
         seen = np.zeros((2, 2))
-        np.add.at(seen, (tags[:, :-1][linked], tags[:, 1:][linked]), 1)
+        np.add.at(seen, (tags[:, :-1][linked], tags[:, 1:][linked]), np.broadcast_to(times[:, None], linked.shape)[linked])
         gradient[k + 1:] = (seen - pairs[linked].sum(axis=0)).ravel()
         gradient -= 0.5 * theta
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
         theta += 0.2 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    weights = {f: float(w) for f, w in zip(names, theta[:k]) if abs(w) > 0.05}
-    return TagModel(weights, float(theta[k]), theta[k + 1:].reshape(2, 2).tolist())
+    return TagModel(dict(zip(names, theta[:k].tolist())), float(theta[k]), theta[k + 1:].reshape(2, 2).tolist())
 
 
 def score_text(text: Column, model: TagModel) -> Column:
@@ -187,17 +251,15 @@ def score_text(text: Column, model: TagModel) -> Column:
     """
     @F.arrow_udf(RESULT)
     def score(texts: pa.Array) -> pa.Array:
-        weight = lru_cache(400_000)(lambda w: sum(model.weights.get(f, 0.0) for f in word_features(w)))
+        weight = lru_cache(400_000)(model.word_score)
         out = []
         for text in texts.to_pylist():
             words = (text or "").split()
-            values = np.fromiter(map(weight, words), float, len(words))
-            places = np.flatnonzero(values)
-            chances = model.marginals([(int(p), float(values[p])) for p in places], len(words)) if len(places) else []
-            toxic = {int(p): c for p, c in zip(places, chances) if c >= 0.5}
+            places, chances = model.toxic_words(np.fromiter(map(weight, words), float, len(words)))
+            toxic = {p: c for p, c in zip(places, chances) if c >= 0.5}
             spans = [{"start": m.start(), "stop": m.end(), "probability": toxic[i]}
                      for i, m in enumerate(WORD.finditer(text)) if i in toxic] if toxic else []
-            out.append({"score": 1 - math.prod(1 - c for c in chances), "spans": spans})
+            out.append({"score": model.document_score(chances, len(words)), "spans": spans})
         return pa.array(out, pa.struct([("score", pa.float64()), ("spans", pa.list_(pa.struct([
             ("start", pa.int32()), ("stop", pa.int32()), ("probability", pa.float64())])))]))
 
@@ -222,7 +284,7 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOC
     # the sample's size is bounded, so it can be broadcast
     chosen = docs.select("doc_id", "text").join(F.broadcast(usable.where(spread < share)), "doc_id")
     rows = chosen.orderBy("doc_id").select("text", "toxic").collect()
-    return fit_tag_model([(r["text"], r["toxic"]) for r in rows])
+    return fit_tag_model([(r["text"], r["toxic"]) for r in rows], sizes.get(1, 0) / max(1, sum(sizes.values())))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
