@@ -181,7 +181,8 @@ def mark_revisits(pages: DataFrame, key: str, payload: Column) -> DataFrame:
     """Add ``payload``, ``digest`` and ``refers_to``: the smallest key with an equal payload, null for that one.
 
     Payloads under 100 bytes are never revisits. A null payload is empty. Rows
-    with a null key are never revisits either.
+    with a null key are never revisits either. Columns with the names of the
+    added ones are replaced.
     """
     body = F.coalesce(payload.cast("binary"), F.lit(b""))
     digests = pages.select(F.col(key).alias("_key"), F.sha2(body, 256).alias("digest"), F.octet_length(body).alias("n"))
@@ -189,7 +190,7 @@ def mark_revisits(pages: DataFrame, key: str, payload: Column) -> DataFrame:
     firsts = digests.groupBy("digest").agg(F.min("_key").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     revisits = digests.drop("n").join(firsts.drop("n"), "digest").where("_key != refers_to").select(
         "_key", "refers_to").distinct()
-    return pages.withColumn("payload", body).withColumn("digest", F.sha2("payload", 256)).join(
+    return pages.drop("refers_to").withColumn("payload", body).withColumn("digest", F.sha2("payload", 256)).join(
         revisits, F.col(key) == F.col("_key"), "left").drop("_key")
 
 

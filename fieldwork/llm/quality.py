@@ -25,6 +25,7 @@ MEASURES = {
     "echoed_share": ("n_echoed_words / greatest(n_words, 1)", 0.1),
     "word_length": ("word_chars / greatest(n_words, 1)", 2.0),
 }
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_echoed_words", "n_dup_lines", "n_repeat_words")
 
 
 def _repeated_window_words(table: DataFrame) -> DataFrame:
@@ -55,14 +56,17 @@ def _repeated_window_words(table: DataFrame) -> DataFrame:
 
 
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with counts of each whole text in place of the text; a null text has no words."""
+    """``docs`` with counts of each whole text in place of the text; a null text has no words.
+
+    Columns that are named like one of the counts are replaced.
+    """
     whole = F.coalesce(F.col(text), F.lit(""))
     split = docs.withColumn("_words", F.filter(F.split(whole, SPACES), lambda w: w != ""))
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     split = split.withColumn("_lines", lines).withColumn(
         "n_symbols", (F.length(whole) - F.length(F.regexp_replace(whole, SYMBOLS, ""))).cast("long"))
     counted = split.select(
-        *(F.col(c) for c in docs.columns if c != text and not c.startswith("n_")), "_words", "n_symbols",
+        *(F.col(c) for c in docs.columns if c != text and c not in COUNTS), "_words", "n_symbols",
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.size(F.filter("_words", lambda w, i: w == F.get("_words", i - 1))).cast("long").alias("n_echoed_words"),

@@ -41,7 +41,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, key: str = "doc_id
     spark = docs.sparkSession
     with open(tokenizer, "rb") as file:
         version = hashlib.sha256(file.read()).hexdigest()
-    spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)
+    spark.createDataFrame([], CACHE_SCHEMA).write.mode("ignore").parquet(cache)
 
     def stored() -> DataFrame:
         known = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("version") == version)

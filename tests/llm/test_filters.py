@@ -1,10 +1,12 @@
 """Quality, toxicity, secrets and archives on small made-up rows."""
 
 import io
+import itertools
 import random
 import time
 import zipfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ def test_quality_measures_and_group_thresholds(spark):
     assert (out[102].n_words, out[102].n_repeat_words, out[102].n_dup_lines, out[102].base_failed) == (19, 18, 1, True)
     assert out[103].n_words == out[104].n_words == 0 and out[103].base_failed
     assert quality.judge_documents(quality.text_measures(docs.limit(0))).count() == 0
+    own = quality.text_measures(docs.selectExpr("*", "5 AS n_tokens", "'x' AS n_words"))
+    assert own.columns.count("n_words") == 1 and own.where("n_tokens = 5 and n_words = 60").count() > 0
 
 
 def test_toxic_words_are_learned_and_located(spark):
@@ -50,6 +54,44 @@ def test_toxic_words_are_learned_and_located(spark):
     assert docs.withColumn("r", toxicity.score_text(F.col("text"), nothing)).where("r.score > 0").count() == 0
 
 
+def test_tag_probabilities_equal_enumeration():
+    model = toxicity.TagModel({"bad": 2.0, "odd": -0.5, toxicity.COMPANY[0]: 0.7, toxicity.COMPANY[1]: 0.3}, -1.5,
+                              [[0.4, -0.8], [-0.3, 0.9]])
+    draw = random.Random(1)
+    for length in [1, 2, 5, 9]:
+        words = draw.choices(["bad", "odd", "plain"], k=length)
+        places, chances = model.toxic_words(np.array([model.word_score(w) for w in words]))
+        assert places == [i for i, w in enumerate(words) if w != "plain"]
+        total, toxic = 0.0, np.zeros(length)
+        for tags in itertools.product([0, 1], repeat=length):
+            score = sum(model.steps[a][b] for a, b in zip((0, *tags), tags))
+            for i, tag in enumerate(tags):
+                company = 0.7 * any(p < i for p in places) + 0.3 * any(p > i for p in places)
+                score += tag * (model.bias + (model.weights[words[i]] + company if i in places else 0))
+            total += np.exp(score)
+            toxic += np.exp(score) * np.array(tags)
+        assert np.allclose(chances, toxic[places] / total)
+
+
+def test_one_ambiguous_word_does_not_condemn_a_long_text():
+    # the invented word "snark" is frequent in toxic texts and rare in clean ones
+    draw = random.Random(5)
+
+    def text(length, every):
+        return " ".join("snark" if draw.random() < 1 / every else f"w{draw.randint(0, 3000)}" for _ in range(length))
+
+    rows = [(text(draw.randint(60, 900), 20 if i % 4 == 0 else 700), int(i % 4 == 0)) for i in range(800)]
+    model = toxicity.fit_tag_model(rows[:600])
+
+    def toxic(text):
+        words = text.split()
+        return model.document_score(model.toxic_words(np.array([model.word_score(w) for w in words]))[1], len(words)) >= 0.5
+
+    found = [(toxic(t), bool(label)) for t, label in rows[600:]]
+    assert sum(a == b for a, b in found) >= 0.95 * len(found)
+    assert sum("snark" in t for t, label in rows[600:] if not label) > 50
+
+
 def test_secrets_are_found_and_masked(spark):
     # made-up credentials
     key, token = "AKIA" + "Q7Z4" * 4, "q8Zr5Tn2Wx7Lc4Vb9Km3"
@@ -79,7 +121,7 @@ def test_windowed_entropy(spark):
 def test_archives_round_trip(spark, scratch):
     html = "<p>" + "é" * 100
     rows = [(3, html, 1), (1, html, 1), (2, "tiny", 1), (4, "tiny", 1), (5, None, 1), (6, "x" * 300_000, 1)]
-    pages = archives.mark_revisits(spark.createDataFrame(rows, "id long, html string, path int"), "id", F.col("html"))
+    pages = archives.mark_revisits(spark.createDataFrame(rows, "id long, html string, refers_to int"), "id", F.col("html"))
     records = pages.select(F.col("id").cast("string").alias("record_id"), F.element_at(F.array(*map(F.lit, [
         "http://a.example/", "http://a/{b}?{", "http://a/\u2028 x", None])), (F.col("id") % 4 + 1).cast("int")).alias("target_uri"),
                            "payload", "digest", F.col("refers_to").cast("string").alias("refers_to"))
