@@ -23,6 +23,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldwork.operators.ordering import number_rows
 from fieldwork.runtime import new_output_dir
 
 VECTOR = "vec"
@@ -245,6 +246,28 @@ def grid_scores(examples: DataFrame, sets: Sequence[str], points: Sequence[tuple
         F.sum("n").alias("rows"), (hits / F.sum("n")).alias("accuracy"))
 
 
+def permutation_importance(model, rows: DataFrame, width: int, seed: int = 42) -> DataFrame:
+    """How much of the model's accuracy on ``rows (line_id, label, features)`` each feature carries.
+
+    Rows are put in a random order and each gets the value of the one before
+    it, in one feature at a time; the first gets that of the last. One scan
+    then scores every row as it is and with each of its ``width`` exchanged
+    values. Returns ``feature, accuracy, permuted_accuracy, importance``, and
+    nothing for an empty table.
+    """
+    numbered = number_rows(rows.select("line_id", "label", "features"), [F.xxhash64(F.lit(seed), "line_id")])
+    givers = numbered.select(((F.col("place") + 1) % F.col("group_size")).alias("place"), F.col("features").alias("given"))
+    exchanged = F.transform(F.sequence(F.lit(-1), F.lit(width - 1)), lambda f: F.struct(
+        f.alias("feature"), F.transform("features", lambda x, i: F.when(i == f, F.get("given", i)).otherwise(x)).alias("tried")))
+    tried = numbered.join(givers, "place").select("label", F.inline(exchanged))
+    hit = (F.col("label") == F.col("prediction")).cast("double")
+    scored = model.transform(tried.withColumn(VECTOR, array_to_vector("tried"))).groupBy("feature").agg(F.avg(hit).alias("hits"))
+    # one row per feature, and feature -1 for the rows as they are
+    whole = F.max(F.when(F.col("feature") < 0, F.col("hits"))).over(Window.partitionBy(F.lit(0)))
+    return scored.select("feature", whole.alias("accuracy"), F.col("hits").alias("permuted_accuracy"),
+                         (whole - F.col("hits")).alias("importance")).where("feature >= 0")
+
+
 def rank_results(results: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
     """Number rows best first and mark the winner.
 

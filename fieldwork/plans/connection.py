@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fieldwork.functions.numeric import euclidean_distance as vector_distance
 from fieldwork.operators import features as FT
 from fieldwork.operators import kmeans as K
-from fieldwork.operators.sampling import bernoulli_sample as sample_rows
 from fieldwork.operators.ordering import number_rows
+from fieldwork.operators.sampling import bernoulli_sample as sample_rows
+from fieldwork.operators.sampling import random_split
 from fieldwork.runtime import cut_lineage, new_output_dir
 from fieldwork.sources.lines import (
     CONNECTION_LINE,
@@ -24,6 +25,7 @@ SEED = 42
 WIDTH = 38
 STANDARDISED_KS = list(range(60, 121, 10))
 RAW_KS = sorted(set(range(5, 41, 5)) | set(range(30, 101, 10)))
+SEEN_AND_UNSEEN = (("seen", 0.8), ("unseen", 0.2))
 QUANTILE_POINTS = [0.01, 0.25, 0.5, 0.75, 0.99]
 
 
@@ -242,6 +244,54 @@ def connection_anomalies(spark: SparkSession, data_dir: str, k: int = 100, top:
     return K.farthest(scored.select("line_id", "label", "cluster", "distance"), top)
 
 
+def save_detector(normal: DataFrame, folder: str, k: int = 100, exceed: float = 0.01, seed: int = SEED) -> None:
+    """Learn what normal connections look like and save it below ``folder``.
+
+    ``normal`` has ``features``. They are standardised and clustered into ``k``
+    groups, or as many as there are different vectors. The alarm threshold is
+    the smallest distance to a nearest centroid that at most ``exceed`` of the
+    rows lie beyond. Saves the tables standardisation, centroids and threshold.
+    """
+    spark = normal.sparkSession
+    if normal.isEmpty():
+        raise ValueError("there are no normal connections to learn from")
+    z, moments = FT.standardize(normal, WIDTH)
+    z = cut_lineage(z.select("z"))
+    spark.createDataFrame(moments).select("position", "mean", "dev").write.parquet(f"{folder}/standardisation")
+    K.centers_table(spark, K.fit_kmeans(z, k, seed)).write.parquet(f"{folder}/centroids")
+    distances = K.nearest(z, spark.read.parquet(f"{folder}/centroids")).select("distance")
+    number_rows(distances, [-F.col("distance")]).where(
+        F.col("place") == F.floor(F.col("group_size") * exceed)).select("distance").write.parquet(f"{folder}/threshold")
+
+
+def raise_alarms(connections: DataFrame, folder: str) -> DataFrame:
+    """Add ``distance`` and ``alarm`` to ``connections``, by the detector that :func:`save_detector` saved in ``folder``."""
+    spark = connections.sparkSession
+    moments = spark.read.parquet(f"{folder}/standardisation").orderBy("position").collect()
+    threshold = spark.read.parquet(f"{folder}/threshold").first()["distance"]
+    z = FT.standardize_with(connections, [m["mean"] for m in moments], [m["dev"] for m in moments], out="_z")
+    found = K.nearest(z, spark.read.parquet(f"{folder}/centroids"), "_z")
+    return found.withColumn("alarm", F.col("distance") > threshold).drop("_z", "cluster")
+
+
+def connection_intrusion_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn from 80 % of the normal connections; report alarms per label among the unseen 20 % of all.
+
+    Labels are compared in lower case. Side outputs below ``out_dir``:
+    quarantine and the detector, for judging later connections.
+    """
+    out_dir = out_dir or new_output_dir(spark, "connection_intrusion_job")
+    parsed = cut_lineage(parse_connection(distinct_lines(_lines(spark, data_dir))).select(
+        "line_id", "line", "label", "features", "reason"))
+    malformed(parsed, "connection_lines").write.parquet(f"{out_dir}/quarantine")
+    good = parsed.where(F.col("reason").isNull()).select("line_id", F.lower("label").alias("label"), "features")
+    split = random_split(good, SEED, SEEN_AND_UNSEEN)
+    save_detector(split.where("split = 'seen' AND label = 'normal.'"), f"{out_dir}/detector")
+    judged = raise_alarms(split.where("split = 'unseen'"), f"{out_dir}/detector")
+    return judged.groupBy("label").agg(F.count(F.lit(1)).alias("connections"), F.count_if("alarm").alias("alarms")).withColumn(
+        "alarm_rate", F.col("alarms") / F.col("connections"))
+
+
 # -------------------------------------------------------------------- sketches
 
 

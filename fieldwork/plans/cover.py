@@ -303,6 +303,20 @@ def cover_final_model_job(spark: SparkSession, data_dir: str, out_dir: str | Non
         F.col("rows").alias("test_rows"), F.col("accuracy").alias("test_accuracy"))
 
 
+def cover_feature_importance_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which site measurements the cover forest relies on, the most important first.
+
+    The forest is fitted once on the train rows. A feature's importance is what
+    the accuracy on the test rows loses when its values are shuffled among
+    them. Lines that are malformed or have no category go to quarantine.
+    """
+    out_dir = out_dir or new_output_dir(spark, "cover_feature_importance_job")
+    examples = split_examples(spark, data_dir, collapsed=True, out_dir=out_dir)
+    model = C.train_forest(_part(examples, "train"), seed=SEED)
+    return C.permutation_importance(model, _part(examples, "test"), COLLAPSED_WIDTH, SEED).orderBy(
+        F.desc("importance"), "feature")
+
+
 def score_lines(lines: DataFrame, forest: str, out_dir: str) -> DataFrame:
     """Cover class (0-6) of unlabelled survey lines, by the forest saved in folder ``forest``.
 

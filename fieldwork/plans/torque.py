@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.operators import features as FT
 from fieldwork.operators import mixture as M
+from fieldwork.operators.drift import drifts
 from fieldwork.operators.sampling import random_split
 from fieldwork.runtime import cut_lineage, new_output_dir
 from fieldwork.sources.lines import (
@@ -296,6 +297,29 @@ def torque_flag_review_job(spark: SparkSession, data_dir: str,
         F.exp(best - F.col("log_density")).alias("probability"))
 
 
+def torque_drift_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Periods in which a station's tightening torque drifts away from its usual level, as worn tools make it do.
+
+    Only readings of tightened joints count, that is of component 0 of the
+    mixture seeded from the flag groups, whatever their flag says. A reading
+    that was sent again counts once, if it has a time by which to know it; one
+    without is placed by its arrival. Malformed lines go to quarantine.
+    """
+    out_dir = out_dir or new_output_dir(spark, "torque_drift_job")
+    parsed = cut_lineage(parse_torque(distinct_lines(_lines(spark, data_dir))).select(
+        "line_id", "station", "received_at", "line", "x", "flag", "reading_ts", "reason"))
+    malformed(parsed, "torque_lines").write.parquet(f"{out_dir}/quarantine")
+    good = parsed.where(F.col("reason").isNull()).withColumn("group", FT.flag_group(F.col("flag")))
+    _, fitted = _seeded_fit(good)
+    timed = M.assign(good, fitted).where("component = 0").select(
+        "line_id", "station", "line", "x", F.coalesce("reading_ts", "received_at").alias("at"),
+        F.when(F.col("reading_ts").isNull(), F.col("line_id")).alias("untimed"))
+    once = timed.groupBy("station", "line", "x", "at", "untimed").agg(F.min("line_id").alias("id"))
+    return drifts(once.select(F.col("station").alias("series"), "at", "id", F.col("x").alias("value"))).select(
+        F.col("series").alias("station"), "direction", F.col("first_id").alias("first_line_id"), "started_at",
+        "alarm_at", "readings", "peak")
+
+
 # ------------------------------------------------------- multivariate mixture
 
 
