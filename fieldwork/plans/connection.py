@@ -258,7 +258,13 @@ def save_detector(normal: DataFrame, folder: str, k: int = 100, exceed: float =
     z, moments = FT.standardize(normal, WIDTH)
     z = cut_lineage(z.select("z"))
     spark.createDataFrame(moments).select("position", "mean", "dev").write.parquet(f"{folder}/standardisation")
-    K.centers_table(spark, K.fit_kmeans(z, k, seed)).write.parquet(f"{folder}/centroids")
+    different = z.distinct().limit(k + 1).collect()
+    if len(different) > k:
+        centroids = K.centers_table(spark, K.fit_kmeans(z, k, seed))
+    else:
+        # each vector is its own group; the estimator fails with fewer vectors than groups
+        centroids = spark.createDataFrame([(i, r["z"]) for i, r in enumerate(different)], "cluster int, center array<double>")
+    centroids.write.parquet(f"{folder}/centroids")
     distances = K.nearest(z, spark.read.parquet(f"{folder}/centroids")).select("distance")
     number_rows(distances, [-F.col("distance")]).where(
         F.col("place") == F.floor(F.col("group_size") * exceed)).select("distance").write.parquet(f"{folder}/threshold")
