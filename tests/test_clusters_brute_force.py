@@ -81,3 +81,20 @@ def test_sweep_scores_are_mean_distances_and_cache_once(spark):
         model = K.fit_kmeans(table, k)
         x, c = np.array([r.z for r in table.collect()]), np.array(model.clusterCenters())
         assert np.isclose(score, np.sqrt(((x[:, None] - c[None]) ** 2).sum(2)).min(1).mean())
+
+
+def test_joint_steps_end_where_separate_fits_end(spark):
+    rng = np.random.default_rng(5)
+    points = rng.normal(0, 1, (600, 3)) + rng.integers(0, 4, (600, 1)) * 5
+    df = spark.createDataFrame([(p.tolist(),) for p in points], "z array<double>").cache()
+    vectors = K.with_vector(df, "z").cache()
+    fits = [K.fit_kmeans(df, k, 3).clusterCenters() for k in (2, 5, 9)]
+    starts = [np.array(K._estimator(k, 3, 1e-4, 0).fit(vectors).clusterCenters()) for k in (2, 5, 9)]
+    for got, want in zip(K.move_to_means(df, starts, 1e-4, 20), fits):
+        assert np.allclose(got, want)
+
+
+def test_closest_centre_is_exact_where_rounding_could_decide():
+    centers = np.array([[1e8, 1.0], [1e8, 0.0], [0.0, 0.0], [2.0, 0.0], [0.0, 0.0]])
+    points = np.array([[1e8, 0.9], [1e8, 0.1], [1.0, 0.0], [0.0, 0.0], [1.9, 3.0]])
+    assert K.closest(points, centers).tolist() == [0, 1, 2, 2, 3]
