@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldwork.operators import features as FT
+from fieldwork.runtime import cut_lineage
 
 
 def test_labeled_points(spark):
@@ -66,3 +67,7 @@ def test_width_mismatch_raises(spark):
     df = spark.createDataFrame([(1, [1.0])], "line_id long, features array<double>")
     with pytest.raises(Exception):
         FT.standardize_with(df, [0.0, 0.0], [1.0, 1.0]).collect()
+
+
+def test_tables_with_many_rows_are_divided_by_rows(spark):
+    assert cut_lineage(spark.range(1000), rows_per_task=50).rdd.getNumPartitions() == 20
