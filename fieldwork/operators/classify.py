@@ -1,4 +1,8 @@
-"""Decision trees, random forests and their evaluation with ``pyspark.ml``.
+"""Decision trees, random forests and their evaluation.
+
+Shallow trees are fitted with ``pyspark.ml``; it keeps statistics of every
+feature, bin and class for each node of a level, which deep trees have too
+many of, so these and forests are grown by :mod:`fieldwork.operators.forest`.
 
 Feature arrays become ML vectors only at the estimator boundary. Categorical
 features are declared through ML attribute metadata on the vector column, and
@@ -9,28 +13,22 @@ extra pass over the data. Metrics are single-pass aggregates over scored rows.
 from __future__ import annotations
 
 import itertools
+import math
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    DecisionTreeClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldwork.operators import forest
 from fieldwork.operators.ordering import number_rows
-from fieldwork.runtime import new_output_dir
 
 VECTOR = "vec"
 COVER_CLASSES = 7
-# memory for split statistics per pass: more nodes are split per pass over
-# the data, so deep trees need far fewer passes
-NODE_STATS_MB = 1024
+# depth up to which pyspark.ml fits a tree
+SHALLOW = 10
 # collapsed cover layout: feature index -> number of categories
 COVER_CATEGORIES = {10: 4, 11: 40}
 
@@ -68,26 +66,31 @@ def as_examples(df: DataFrame, width: int, classes: int = COVER_CLASSES,
 
 def train_tree(examples: DataFrame, impurity: str = "gini", max_depth: int = 4,
                max_bins: int = 100, seed: int = 42,
-               label: str = "label") -> DecisionTreeClassificationModel:
+               label: str = "label") -> DecisionTreeClassificationModel | forest.TreeModel:
     """Multiclass tree on the vector column made by :func:`as_examples`."""
+    if max_depth > SHALLOW:
+        return forest.fit(examples, VECTOR, label, impurity, max_depth, max_bins, seed)
     est = DecisionTreeClassifier(
         featuresCol=VECTOR, labelCol=label, impurity=impurity,
         maxDepth=max_depth, maxBins=max_bins, seed=seed,
-        maxMemoryInMB=NODE_STATS_MB, cacheNodeIds=max_depth > 10,
     )
     return est.fit(examples)
 
 
 def train_forest(examples: DataFrame, trees: int = 20, subset: str = "auto",
                  impurity: str = "entropy", max_depth: int = 30, max_bins: int = 300,
-                 seed: int = 42, label: str = "label") -> RandomForestClassificationModel:
-    """Random forest; the defaults are 20 trees, entropy, depth 30 and 300 bins."""
-    est = RandomForestClassifier(
-        featuresCol=VECTOR, labelCol=label, numTrees=trees, featureSubsetStrategy=subset,
-        impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=seed,
-        maxMemoryInMB=NODE_STATS_MB, cacheNodeIds=True,
-    )
-    return est.fit(examples)
+                 seed: int = 42, label: str = "label") -> forest.TreeModel:
+    """Random forest; the defaults are 20 trees, entropy, depth 30 and 300 bins.
+
+    ``subset`` is how many features a node tries: all, sqrt, log2, onethird, a
+    number, or auto, which is all for a single tree and sqrt for more.
+    """
+    width = examples.schema[VECTOR].metadata["ml_attr"]["num_attrs"]
+    named = {"all": width, "sqrt": math.sqrt(width), "log2": math.log2(width), "onethird": width / 3}
+    named["auto"] = named["all" if trees == 1 else "sqrt"]
+    tried = named[subset] if subset in named else int(subset) if subset.isdigit() else float(subset) * width
+    return forest.fit(examples, VECTOR, label, impurity, max_depth, max_bins, seed, trees,
+                      min(width, max(1, math.ceil(tried))))
 
 
 def tree_summary(model: DecisionTreeClassificationModel, impurity: str, max_depth: int,
@@ -105,7 +108,7 @@ TREE_SUMMARY_SCHEMA = (
 
 def predict(model, examples: DataFrame, keep: Sequence[str] = ("line_id", "label")) -> DataFrame:
     """Score rows, keeping ``keep`` columns; predictions stay 0-based."""
-    return model.transform(examples).select(*keep, "prediction")
+    return model.transform(examples.select(*keep, VECTOR)).select(*keep, "prediction")
 
 
 # ------------------------------------------------------------------ metrics
@@ -183,67 +186,32 @@ def grid(impurities: Sequence[str], depths: Sequence[int], bins: Sequence[int]):
     return list(itertools.product(impurities, depths, bins))
 
 
-def leaf_predictions(model: DecisionTreeClassificationModel, depths: Sequence[int], folder: str) -> pa.Table:
-    """What the tree would predict in each leaf if it had been grown to each of ``depths`` only.
-
-    Trees grow level by level, so a shallower tree is the top of a deeper one,
-    and its leaves predict what the nodes there hold. The nodes are read from
-    the model, which is saved to ``folder``; a tree is small enough for the
-    driver, which grew it. Returns leaf (numbered from the left), depth and prediction.
-    """
-    model.write().save(folder)
-    stored = SparkSession.active().read.parquet(f"{folder}/data").select("id", "prediction", "leftChild", "rightChild")
-    nodes = {n.id: n for n in stored.collect()}
-    rows, leaf = [], 0
-    # nodes still to visit, leftmost last, each with the predictions on its way
-    ahead = [(nodes[0], ())]
-    while ahead:
-        node, above = ahead.pop()
-        way = (*above, node.prediction)
-        if node.leftChild < 0:
-            rows += [(leaf, depth, way[min(depth, len(way) - 1)]) for depth in depths]
-            leaf += 1
-        else:
-            ahead += (nodes[node.rightChild], way), (nodes[node.leftChild], way)
-    leaves, at, predictions = zip(*rows)
-    return pa.table({"leaf": leaves, "max_depth": pa.array(at, pa.int32()), "prediction": predictions})
-
-
 def grid_scores(examples: DataFrame, sets: Sequence[str], points: Sequence[tuple[str, int, int]], seed: int = 42,
                 parallelism: int = 4) -> DataFrame:
     """Accuracy of one tree per grid point, fitted on split ``train``, on each of the splits ``sets``.
 
-    Only the deepest tree of each impurity and number of bins is fitted, up to
-    ``parallelism`` at once; the others are its tops. One scan finds every
-    row's leaf in all trees, and rows are counted per leaf before they are
-    judged. Returns ``impurity, max_depth, max_bins, set, rows, accuracy``.
+    Trees grow level by level, so a shallower tree is the top of a deeper one:
+    only the deepest tree of each impurity and number of bins is fitted, up to
+    ``parallelism`` at once, and one scan scores it at all depths. Returns
+    ``impurity, max_depth, max_bins, set, rows, accuracy``.
     """
-    spark = examples.sparkSession
-    folder = new_output_dir(spark, "tree-grid")
     depths: dict[tuple[str, int], list[int]] = {}
     for impurity, depth, bins in points:
         depths.setdefault((impurity, bins), []).append(depth)
     train = examples.where(F.col("split") == "train")
+    judged = examples.where(F.col("split").isin(*sets)).select("split", "label", VECTOR)
 
-    def fit(tree: tuple[str, int]) -> DecisionTreeClassificationModel:
-        return train_tree(train, tree[0], max(depths[tree]), tree[1], seed)
+    def score(tree: tuple[str, int]) -> list[tuple]:
+        (impurity, bins), grown = tree, depths[tree]
+        model = forest.fit(train, VECTOR, "label", impurity, max(grown), bins, seed)
+        hits = [F.avg((F.col("label") == F.col("prediction")[i]).cast("double")) for i in range(len(grown))]
+        found = model.transform(judged, VECTOR, grown).groupBy("split").agg(F.count(F.lit(1)), F.array(*hits)).collect()
+        return [(impurity, depth, bins, name, rows, hit) for name, rows, shares in found for depth, hit in zip(grown, shares)]
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        models = list(pool.map(fit, depths))
-    scored, tables = examples.where(F.col("split").isin(*sets)), []
-    for i, (model, ((impurity, bins), grown)) in enumerate(zip(models, depths.items())):
-        found = leaf_predictions(model, grown, f"{folder}/{i}")
-        tables.append(found.append_column("tree", pa.array([i] * len(found), pa.int32())).append_column(
-            "impurity", pa.array([impurity] * len(found))).append_column("max_bins", pa.array([bins] * len(found), pa.int32())))
-        scored = model.setLeafCol(f"leaf{i}").setPredictionCol("").setRawPredictionCol("").setProbabilityCol(
-            "").transform(scored)
-    leaves = F.array(*(F.col(f"leaf{i}").cast("long") for i in range(len(models))))
-    counts = scored.select(F.col("split").alias("set"), "label", F.posexplode(leaves).alias("tree", "leaf")).groupBy(
-        "set", "label", "tree", "leaf").agg(F.count(F.lit(1)).alias("n"))
-    judged = counts.join(spark.createDataFrame(pa.concat_tables(tables)), ["tree", "leaf"])
-    hits = F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0))
-    return judged.groupBy("impurity", "max_depth", "max_bins", "set").agg(
-        F.sum("n").alias("rows"), (hits / F.sum("n")).alias("accuracy"))
+        scores = [row for rows in pool.map(score, depths) for row in rows]
+    return examples.sparkSession.createDataFrame(
+        scores, "impurity string, max_depth int, max_bins int, set string, rows long, accuracy double")
 
 
 def permutation_importance(model, rows: DataFrame, width: int, seed: int = 42) -> DataFrame:
@@ -261,7 +229,7 @@ def permutation_importance(model, rows: DataFrame, width: int, seed: int = 42) -
         f.alias("feature"), F.transform("features", lambda x, i: F.when(i == f, F.get("given", i)).otherwise(x)).alias("tried")))
     tried = numbered.join(givers, "place").select("label", F.inline(exchanged))
     hit = (F.col("label") == F.col("prediction")).cast("double")
-    scored = model.transform(tried.withColumn(VECTOR, array_to_vector("tried"))).groupBy("feature").agg(F.avg(hit).alias("hits"))
+    scored = model.transform(tried.select("label", "feature", array_to_vector("tried").alias(VECTOR))).groupBy("feature").agg(F.avg(hit).alias("hits"))
     # one row per feature, and feature -1 for the rows as they are
     whole = F.max(F.when(F.col("feature") < 0, F.col("hits"))).over(Window.partitionBy(F.lit(0)))
     return scored.select("feature", whole.alias("accuracy"), F.col("hits").alias("permuted_accuracy"),

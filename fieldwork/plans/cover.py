@@ -8,13 +8,13 @@ go below the shared folder of :func:`fieldwork.runtime.shared_root` unless an
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.numeric import number_list_pattern
 from fieldwork.operators import classify as C
 from fieldwork.operators import features as FT
+from fieldwork.operators.forest import TreeModel
 from fieldwork.operators.sampling import random_split
 from fieldwork.runtime import cut_lineage, new_output_dir
 from fieldwork.sources.lines import (
@@ -120,7 +120,11 @@ def split_examples(spark: SparkSession, data_dir: str, collapsed: bool,
         hot = F.exists(F.slice("values", 11, 4), lambda v: v == 1) & F.exists(F.slice("values", 15, 40), lambda v: v == 1)
         parsed = parsed.withColumn("reason", F.when(F.col("reason").isNull() & ~hot, "one-hot block has no 1").otherwise(
             F.col("reason")))
-    bad = malformed(parsed, "cover_lines")
+    if out_dir:
+        # lines are checked once, for the quarantine and the examples
+        parsed = cut_lineage(parsed.select("line_id", "values", "reason", F.when(
+            F.col("reason").isNotNull(), F.col("line")).alias("line")))
+        malformed(parsed, "cover_lines").write.mode("append").parquet(f"{out_dir}/quarantine")
     good = parsed.where(F.col("reason").isNull()).select("line_id", "values")
     if collapsed:
         rows = FT.collapse_one_hot(good)
@@ -128,8 +132,6 @@ def split_examples(spark: SparkSession, data_dir: str, collapsed: bool,
     else:
         rows = FT.labeled_points(good)
         examples = C.as_examples(rows, RAW_WIDTH)
-    if out_dir:
-        bad.write.mode("append").parquet(f"{out_dir}/quarantine")
     return cut_lineage(random_split(examples, seed))
 
 
@@ -323,7 +325,7 @@ def score_lines(lines: DataFrame, forest: str, out_dir: str) -> DataFrame:
     A line has the 54 numbers of a labelled one without its cover type. Lines
     that cannot be scored go to ``out_dir``'s quarantine.
     """
-    model = RandomForestClassificationModel.load(forest)
+    model = TreeModel(lines.sparkSession, forest)
     if model.numFeatures != COLLAPSED_WIDTH:
         raise ValueError(f"the forest takes {model.numFeatures} features instead of {COLLAPSED_WIDTH}")
     numbers = F.when(F.col("line").rlike(number_list_pattern(RAW_WIDTH)), F.split("line", ",", -1).cast("array<double>"))
