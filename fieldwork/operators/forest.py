@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -275,7 +276,6 @@ def fit(examples: DataFrame, vector: str, label: str, impurity: str, max_depth:
                 int(np.log2(max_bins // 2 + 1) + 1) if classes > 2 else 0)
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
         rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for batch in batches:
             n = len(batch)
@@ -289,14 +289,14 @@ def fit(examples: DataFrame, vector: str, label: str, impurity: str, max_depth:
 
     table.mapInArrow(prepare, "bins binary, labels binary, times binary").write.parquet(f"{folder}/rows")
     stored = spark.read.parquet(f"{folder}/rows")
-    tops, depths, whole = _grow_tops(stored, plan, rows)
+    tops, depths, finished = _grow_tops(stored, plan, rows)
 
     def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bins, labels, times in _blocks(batches, plan):
             for tree, top in enumerate(tops):
                 drawn = np.repeat(np.arange(len(labels)), times[tree])
                 for part, at in _by_value(top.find(bins, arity)[drawn]):
-                    if (tree, part) not in whole:
+                    if (tree, part) not in finished:
                         yield pa.record_batch({"tree": pa.array([tree], pa.int32()), "part": pa.array([part], pa.int32()),
                                                "bins": [bins[:, drawn[at]].tobytes()], "labels": [labels[drawn[at]].tobytes()]})
 
@@ -308,12 +308,12 @@ def fit(examples: DataFrame, vector: str, label: str, impurity: str, max_depth:
         return _as_table([grown.as_row(tree, part)])
 
     parts = sum(int((top.feature < 0).sum()) for top in tops)
-    spark_parts = stored.mapInArrow(hand_over, "tree int, part int, bins binary, labels binary").repartition(
+    moved = stored.mapInArrow(hand_over, "tree int, part int, bins binary, labels binary").repartition(
         max(2 * parts, spark.sparkContext.defaultParallelism), "tree", "part")
-    spark_parts.groupBy("tree", "part").applyInArrow(finish, NODES_SCHEMA).write.parquet(f"{folder}/model/nodes")
+    moved.groupBy("tree", "part").applyInArrow(finish, NODES_SCHEMA).write.parquet(f"{folder}/model/nodes")
     # the tops have part -1; a leaf of theirs that no task took over is a subtree of one node
     rest = [top.as_row(tree, -1) for tree, top in enumerate(tops)]
-    for tree, part in whole:
+    for tree, part in finished:
         none = np.array([-1])
         rest.append(Nodes(none, none, none, tops[tree].categories[:1], tops[tree].counts[:, [part]]).as_row(tree, part))
     spark.createDataFrame(_as_table(rest), NODES_SCHEMA).write.mode("append").parquet(f"{folder}/model/nodes")
@@ -435,6 +435,7 @@ class TreeModel:
         return self.nodes.agg(F.sum(F.when(F.col("part") < 0, inner).otherwise(F.size("feature")))).first()[0]
 
     def write(self) -> TreeModel:
+        """The model itself, so that it is saved like one of ``pyspark.ml``: ``model.write().save(folder)``."""
         return self
 
     def save(self, folder: str) -> None:
