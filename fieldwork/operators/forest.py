@@ -23,6 +23,8 @@ from fieldwork.runtime import new_output_dir
 
 # rows of a node that one task takes over with all that grows below it
 ROWS_PER_SUBTREE = 250_000
+# rows that follow a tree together: each step takes the same few array operations for one row as for many
+ROWS_PER_BLOCK = 65_536
 NODES_SCHEMA = ("tree int, part int, feature array<int>, split array<int>, child array<int>, "
                 "categories binary, counts array<int>")
 
@@ -74,9 +76,10 @@ class Nodes:
     # rows per class and node
     counts: np.ndarray
 
-    def goes_left(self, node: np.ndarray, bins: np.ndarray, arity: Sequence[int]) -> np.ndarray:
+    def goes_left(self, node: np.ndarray, bins: np.ndarray, arity: Sequence[int], rows: np.ndarray | None = None) -> np.ndarray:
+        """Whether each of ``rows``, or of all, goes left at its node."""
         feature = self.feature[node]
-        value = bins[feature, np.arange(len(node))]
+        value = bins[feature, np.arange(len(node)) if rows is None else rows]
         left = value <= self.split[node]
         chosen = np.flatnonzero(np.asarray(arity)[feature] > 0)
         if len(chosen):
@@ -90,7 +93,7 @@ class Nodes:
         moving = np.flatnonzero(self.feature[at] >= 0)
         while len(moving) and depth > 0:
             node = at[moving]
-            at[moving] = self.child[node] + ~self.goes_left(node, bins[:, moving], arity)
+            at[moving] = self.child[node] + ~self.goes_left(node, bins, arity, moving)
             moving = moving[self.feature[at[moving]] >= 0]
             depth -= 1
         return at
@@ -277,15 +280,14 @@ def fit(examples: DataFrame, vector: str, label: str, impurity: str, max_depth:
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        for batch in batches:
+        for batch in _joined(batches):
             n = len(batch)
-            if n:
-                bins = plan.to_bins(batch["x"].flatten().to_numpy().reshape(n, width))
-                times = rng.poisson(1, (trees, n)) if trees else np.ones((1, n))
-                # no tree may be left without rows
-                times[times.sum(1) == 0, 0] = 1
-                yield pa.record_batch({"bins": [bins.tobytes()], "labels": [batch["y"].to_numpy().astype(np.uint8).tobytes()],
-                                       "times": [times.astype(np.uint8).tobytes()]})
+            bins = plan.to_bins(batch["x"].flatten().to_numpy().reshape(n, width))
+            times = rng.poisson(1, (trees, n)) if trees else np.ones((1, n))
+            # no tree may be left without rows
+            times[times.sum(1) == 0, 0] = 1
+            yield pa.record_batch({"bins": [bins.tobytes()], "labels": [batch["y"].to_numpy().astype(np.uint8).tobytes()],
+                                   "times": [times.astype(np.uint8).tobytes()]})
 
     table.mapInArrow(prepare, "bins binary, labels binary, times binary").write.parquet(f"{folder}/rows")
     stored = spark.read.parquet(f"{folder}/rows")
@@ -339,6 +341,19 @@ def _by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield from zip(different.tolist(), np.split(order, first[1:]))
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``ROWS_PER_BLOCK``, none of them empty."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= ROWS_PER_BLOCK:
+            yield pa.concat_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.concat_batches(held)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], plan: Plan) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     for batch in batches:
         for bins, labels, times in zip(*(batch[c] for c in ("bins", "labels", "times"))):
@@ -456,10 +471,8 @@ class TreeModel:
         stored = spark.read.parquet(folder)
 
         def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _joined(batches):
                 ids = batch["_id"].to_numpy()
-                if not len(ids):
-                    continue
                 bins = plan.to_bins(batch["x"].flatten().to_numpy().reshape(len(ids), -1))
                 for tree, top in tops.items():
                     for part, at in _by_value(top.find(bins, plan.arity)):

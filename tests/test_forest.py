@@ -1,6 +1,7 @@
 """Trees that are finished within tasks, against those of ``pyspark.ml``."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
@@ -38,3 +39,12 @@ def test_saved_forest_predicts_the_same(spark, examples, scratch):
     assert before == sorted(C.predict(again, examples.repartition(3)).collect())
     assert again.totalNumNodes == model.totalNumNodes > 5
     assert C.accuracy(C.predict(again, examples)).first().accuracy > 0.8
+
+
+def test_small_batches_follow_a_tree_together(monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_PER_BLOCK", 100)
+    batches = [pa.record_batch({"x": pa.array(range(i, i + n), pa.int64())}) for i, n in ((0, 30), (30, 0), (30, 60), (90, 40), (130, 5), (135, 0))]
+    joined = list(forest._joined(iter(batches)))
+    assert [len(b) for b in joined] == [130, 5]
+    assert [x for b in joined for x in b["x"].to_pylist()] == list(range(135))
+    assert not list(forest._joined(iter([pa.record_batch({"x": pa.array([], pa.int64())})])))
