@@ -120,10 +120,8 @@ def split_examples(spark: SparkSession, data_dir: str, collapsed: bool,
         hot = F.exists(F.slice("values", 11, 4), lambda v: v == 1) & F.exists(F.slice("values", 15, 40), lambda v: v == 1)
         parsed = parsed.withColumn("reason", F.when(F.col("reason").isNull() & ~hot, "one-hot block has no 1").otherwise(
             F.col("reason")))
+    parsed = _parsed_once(parsed, spread=bool(out_dir))
     if out_dir:
-        # lines are checked once, for the quarantine and the examples
-        parsed = cut_lineage(parsed.select("line_id", "values", "reason", F.when(
-            F.col("reason").isNotNull(), F.col("line")).alias("line")))
         malformed(parsed, "cover_lines").write.mode("append").parquet(f"{out_dir}/quarantine")
     good = parsed.where(F.col("reason").isNull()).select("line_id", "values")
     if collapsed:
@@ -135,6 +133,16 @@ def split_examples(spark: SparkSession, data_dir: str, collapsed: bool,
     return cut_lineage(random_split(examples, seed))
 
 
+def _parsed_once(parsed: DataFrame, spread: bool = True) -> DataFrame:
+    """``parsed`` written and read back, with the line where it has a ``reason``.
+
+    Otherwise each filter on ``reason`` moves below the parse and repeats it,
+    once for every place where the filter mentions ``values``.
+    """
+    return cut_lineage(parsed.select("line_id", "values", "reason", F.when(
+        F.col("reason").isNotNull(), F.col("line")).alias("line")), spread=spread)
+
+
 def _part(examples: DataFrame, name: str) -> DataFrame:
     return examples.where(F.col("split") == name)
 
