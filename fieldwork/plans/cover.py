@@ -341,8 +341,8 @@ def score_lines(lines: DataFrame, forest: str, out_dir: str) -> DataFrame:
     read = distinct_lines(lines.select("line_id", "line")).withColumn(
         "values", F.concat(numbers, F.array(F.lit(None).cast("double"))))
     hot = F.exists(F.slice("values", 11, 4), lambda v: v == 1) & F.exists(F.slice("values", 15, 40), lambda v: v == 1)
-    checked = read.withColumn("reason", F.when(F.col("values").isNull(), "expected 54 decimal numbers").when(
-        ~hot, "one-hot block has no 1"))
+    checked = _parsed_once(read.withColumn("reason", F.when(F.col("values").isNull(), "expected 54 decimal numbers").when(
+        ~hot, "one-hot block has no 1")))
     malformed(checked, "cover_lines").write.parquet(f"{out_dir}/quarantine")
     rows = FT.collapse_one_hot(checked.where(F.col("reason").isNull()).select("line_id", "values"))
     return C.predict(model, C.as_examples(rows, COLLAPSED_WIDTH, categorical=C.COVER_CATEGORIES), keep=("line_id",))

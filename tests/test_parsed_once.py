@@ -2,6 +2,7 @@
 
 import pytest
 
+from fieldwork.operators import classify as C
 from fieldwork.plans import cover
 
 
@@ -29,3 +30,18 @@ def test_examples_without_quarantine(spark, folder, monkeypatch, collapsed):
     monkeypatch.setattr(cover, "cut_lineage", noted)
     assert cover.split_examples(spark, folder, collapsed).count() == 80
     assert sum(parsed) == 1
+
+
+def test_unlabelled_lines(spark, folder, monkeypatch):
+    forest = C.train_forest(cover.split_examples(spark, folder, collapsed=True), trees=2, max_depth=3, max_bins=60)
+    forest.write().save(f"{folder}/forest")
+    judged, predict = [], C.predict
+
+    def noted(model, examples, **options):
+        judged.append(times_parsed(examples))
+        return predict(model, examples, **options)
+
+    monkeypatch.setattr(C, "predict", noted)
+    lines = spark.read.parquet(f"{folder}/cover_lines.parquet").selectExpr("line_id", "regexp_replace(line, ',[^,]*$', '') AS line")
+    assert cover.score_lines(lines, f"{folder}/forest", f"{folder}/out").count() == 80
+    assert judged == [0]
