@@ -4,6 +4,7 @@ import pytest
 
 from fieldwork.operators import classify as C
 from fieldwork.plans import cover
+from fieldwork.sources.lines import parse_connection
 
 
 def times_parsed(table) -> int:
@@ -45,3 +46,14 @@ def test_unlabelled_lines(spark, folder, monkeypatch):
     lines = spark.read.parquet(f"{folder}/cover_lines.parquet").selectExpr("line_id", "regexp_replace(line, ',[^,]*$', '') AS line")
     assert cover.score_lines(lines, f"{folder}/forest", f"{folder}/out").count() == 80
     assert judged == [0]
+
+
+def test_connection_fields(spark):
+    line = ",".join(["0", "tcp", "http", "SF", *map(str, range(37)), "normal."])
+    parsed = parse_connection(spark.createDataFrame([(1, line), (2, "1,2"), (3, line.replace("36", "x"))], "line_id long, line string"))
+    assert times_parsed(parsed) == 1
+    good, short, odd = parsed.orderBy("line_id").collect()
+    assert (good.protocol, good.service, good.state, good.label, good.reason) == ("tcp", "http", "SF", "normal.", None)
+    assert good.features == [0.0, *map(float, range(37))]
+    assert short.reason == "expected 42 fields, found 2" and short.features is None
+    assert odd.reason == "field 0 or 4-40 is not a decimal number" and odd.label is None
